@@ -106,3 +106,72 @@ def line_kinds(spark: SparkSession, source: str) -> DataFrame:
 
 def screen_profiles(spark: SparkSession, source: str) -> DataFrame:
     return close.screen_profiles(Tables(spark, source).trans_log)
+
+
+# Inventory, intraday, reconciliation and nightly tables ----------------------
+
+from tillwright.operators import intraday, inventory, nightly, reconcile  # noqa: E402
+
+
+def inventory_deltas(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.inventory_deltas(Tables(spark, source).lane_log)
+
+
+def latest_lane_line(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.latest_line(Tables(spark, source).lane_log)
+
+
+def latest_sale_deltas(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.latest_sale_deltas(Tables(spark, source).lane_log)
+
+
+def inventory_on_hand(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return inventory.inventory_on_hand(t.stock_counts, t.trans_log)
+
+
+def intraday_sales(spark: SparkSession, source: str) -> DataFrame:
+    return intraday.intraday_sales(Tables(spark, source).trans_log)
+
+
+def day_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return reconcile.both_fingerprints(t.lane_log, t.trans_log)
+
+
+def purge_range(spark: SparkSession, source: str, days=None, end=None) -> DataFrame:
+    return reconcile.purge_range(Tables(spark, source).lane_log, days, end)
+
+
+def archive_reconcile(spark: SparkSession, source: str, end=None) -> DataFrame:
+    t = Tables(spark, source)
+    return reconcile.reconcile(t.lane_log, t.trans_log, end)
+
+
+def reconcile_summary(spark: SparkSession, source: str) -> DataFrame:
+    return reconcile.reconcile_summary(archive_reconcile(spark, source))
+
+
+def retention_tiers(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    return nightly.retention_tiers(Tables(spark, source).trans_log, as_of)
+
+
+def last_sold(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return nightly.last_sold(t.products, t.trans_log)
+
+
+def product_quarter_summary(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    return nightly.product_quarter_summary(Tables(spark, source).trans_log, as_of)
+
+
+def cashier_performance(spark: SparkSession, source: str) -> DataFrame:
+    return nightly.cashier_performance(Tables(spark, source).trans_log)
+
+
+def account_history(spark: SparkSession, source: str) -> DataFrame:
+    return nightly.account_history(Tables(spark, source).trans_log)
+
+
+def equity_history(spark: SparkSession, source: str) -> DataFrame:
+    return nightly.equity_history(Tables(spark, source).trans_log)
