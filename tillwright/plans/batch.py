@@ -175,3 +175,63 @@ def account_history(spark: SparkSession, source: str) -> DataFrame:
 
 def equity_history(spark: SparkSession, source: str) -> DataFrame:
     return nightly.equity_history(Tables(spark, source).trans_log)
+
+
+# Feeds and master data ------------------------------------------------------------
+
+from tillwright.operators import masterdata  # noqa: E402
+from tillwright.sources import feeds  # noqa: E402
+
+
+def feed_as_of(docs: DataFrame):
+    """Default as-of time of a sync: the latest fetch time in its feed (a scalar subquery)."""
+    return docs.select(F.max("fetched_at")).scalar()
+
+
+def fold_product_text(spark: SparkSession, source: str) -> DataFrame:
+    return masterdata.fold_product_text(Tables(spark, source).products)
+
+
+def member_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    return feeds.member_rows(Tables(spark, source).member_feed).drop("fetched_at")
+
+
+def product_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    return feeds.product_rows(Tables(spark, source).product_feed).drop("fetched_at")
+
+
+def member_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
+    return feeds.rejects(Tables(spark, source).member_feed, "member")
+
+
+def feed_error_budget(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return feeds.error_budget(t.member_feed, "member").unionByName(
+        feeds.error_budget(t.product_feed, "product")
+    )
+
+
+def conform_members(spark: SparkSession, source: str) -> DataFrame:
+    return masterdata.conform_members(masterdata.latest_members(Tables(spark, source).member_feed))
+
+
+def member_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    t = Tables(spark, source)
+    docs = t.member_feed
+    return masterdata.sync_members(t.custdata, docs, as_of if as_of is not None else feed_as_of(docs))
+
+
+def member_contact_sync(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return masterdata.sync_contacts(t.meminfo, t.member_feed)
+
+
+def member_dates_sync(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return masterdata.sync_dates(t.memdates, t.member_feed)
+
+
+def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    t = Tables(spark, source)
+    docs = t.product_feed
+    return masterdata.sync_products(t.products, docs, as_of if as_of is not None else feed_as_of(docs))
