@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators import close, sales
+from tillwright.operators import close, devices, intraday, inventory, masterdata, nightly, reconcile, sales
+from tillwright.sources import feeds
 from tillwright.sources.tables import Tables
 
 EXPORT_SOURCE = "office"
@@ -110,8 +111,6 @@ def screen_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 # Inventory, intraday, reconciliation and nightly tables ----------------------
 
-from tillwright.operators import intraday, inventory, nightly, reconcile  # noqa: E402
-
 
 def inventory_deltas(spark: SparkSession, source: str) -> DataFrame:
     return inventory.inventory_deltas(Tables(spark, source).lane_log)
@@ -179,9 +178,6 @@ def equity_history(spark: SparkSession, source: str) -> DataFrame:
 
 # Feeds and master data ------------------------------------------------------------
 
-from tillwright.operators import masterdata  # noqa: E402
-from tillwright.sources import feeds  # noqa: E402
-
 
 def feed_as_of(docs: DataFrame):
     """Default as-of time of a sync: the latest fetch time in its feed (a scalar subquery)."""
@@ -235,3 +231,22 @@ def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     t = Tables(spark, source)
     docs = t.product_feed
     return masterdata.sync_products(t.products, docs, as_of if as_of is not None else feed_as_of(docs))
+
+
+# Devices ----------------------------------------------------------------------
+
+
+def device_events(spark: SparkSession, source: str) -> DataFrame:
+    return devices.device_events(Tables(spark, source).device_frames)
+
+
+def device_outages(spark: SparkSession, source: str) -> DataFrame:
+    return devices.device_outages(Tables(spark, source).device_frames)
+
+
+def weight_changes(spark: SparkSession, source: str) -> DataFrame:
+    return devices.weight_changes(Tables(spark, source).device_frames)
+
+
+def device_state(spark: SparkSession, source: str) -> DataFrame:
+    return devices.device_state(Tables(spark, source).device_frames)
