@@ -124,7 +124,7 @@ def purge_verified(lane: DataFrame, verdicts: DataFrame) -> DataFrame:
     planner, which broadcasts them when they are small and shuffles otherwise.
     """
     matched = verdicts.filter(F.col("verdict") == "MATCH").select(*DAY_KEY)
-    return lane.join(matched, DAY_KEY, "left_anti")
+    return lane.join(matched, DAY_KEY, "left_anti").select(*lane.columns)
 
 
 # Reference SQL (DuckDB) over views named like the tables.
