@@ -199,3 +199,94 @@ def device_state(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFr
         "device_id", "mode", F.coalesce("last_weight", F.lit(0)).cast("int").alias("last_weight"),
         "last_seen", "outages", "scans",
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+def _digits_sql(start: int) -> str:
+    rest = f"substr(frame, {start})"
+    return f"(CASE WHEN regexp_matches({rest}, '^[0-9]+$') THEN TRY_CAST({rest} AS INTEGER) END)"
+
+
+DEVICE_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT device_id, ts, seq, frame, CASE
+    WHEN starts_with(frame, 'S144') THEN CASE WHEN {_digits_sql(5)} IS NOT NULL THEN 'weight' END
+    WHEN starts_with(frame, 'S140') THEN 'not_ready'
+    WHEN starts_with(frame, 'S141') THEN 'unstable'
+    WHEN starts_with(frame, 'S142') THEN 'over_capacity'
+    WHEN starts_with(frame, 'S143') THEN 'stable_zero'
+    WHEN starts_with(frame, 'S145') THEN 'under_zero'
+    WHEN starts_with(frame, 'S08') THEN CASE WHEN regexp_matches(substr(frame, 5), '[0-9]') THEN 'scan' END
+    WHEN starts_with(frame, 'S03') AND length(frame) = 7 THEN 'scanner_status'
+    WHEN starts_with(frame, 'S03') AND length(frame) = 12 THEN 'switch'
+    WHEN starts_with(frame, 'S11') THEN CASE WHEN {_digits_sql(4)} IS NOT NULL THEN 'weight' END
+    WHEN starts_with(frame, 'S13') THEN 'scale_status' END AS ev
+  FROM device_frames WHERE frame IS NOT NULL)
+SELECT device_id, ts, seq, coalesce(ev, 'unknown') AS event,
+  CASE WHEN ev = 'scan' THEN substr(frame, 5) END AS barcode,
+  CASE WHEN ev = 'weight' THEN CASE WHEN starts_with(frame, 'S144') THEN {_digits_sql(5)} ELSE {_digits_sql(4)} END END AS weight,
+  CASE WHEN ev = 'weight' THEN starts_with(frame, 'S144') END AS monitored,
+  CASE WHEN ev = 'scanner_status' THEN substr(frame, 6, 1) <> '0'
+       WHEN ev = 'scale_status' THEN substr(frame, 5, 1) = '0' END AS enabled,
+  CASE WHEN ev = 'scale_status' THEN CASE WHEN substr(frame, 4, 1) = '0' THEN 'lb' ELSE 'kg' END END AS unit,
+  CASE WHEN ev = 'scale_status' THEN substr(frame, 8, 1) = '4' END AS stable,
+  CASE WHEN ev = 'scale_status' THEN substr(frame, 8, 1) = '3' END AS zero
+FROM e
+"""
+
+_RUN = "OVER (PARTITION BY device_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_W = "OVER (PARTITION BY device_id ORDER BY ts, seq)"
+
+_ANNOTATED_SQL = f"""
+a0 AS (SELECT DISTINCT ON (device_id, seq) device_id, ts, seq, frame
+       FROM device_frames WHERE frame IS NOT NULL ORDER BY device_id, seq),
+a1 AS (SELECT *,
+         CASE WHEN starts_with(frame, 'S140') THEN 'STARTUP'
+              WHEN starts_with(frame, 'S11') OR starts_with(frame, 'S144') OR starts_with(frame, 'S141')
+                OR starts_with(frame, 'S142') OR starts_with(frame, 'S145') THEN 'WEIGHING'
+              WHEN starts_with(frame, 'S143') THEN 'READY' END AS setter,
+         lag(ts) {_W} AS prev_ts,
+         (epoch_us(ts) - epoch_us(lag(ts) {_W})) / 1e6 AS gap
+       FROM a0),
+a2 AS (SELECT *, coalesce(last_value(setter IGNORE NULLS) {_RUN}, 'STARTUP') AS seg_mode FROM a1),
+a3 AS (SELECT *, sum(CASE WHEN setter IS NULL AND gap > CASE WHEN seg_mode = 'STARTUP' THEN 6 ELSE 3 END
+                          THEN 1 ELSE 0 END) {_RUN} AS flags FROM a2),
+a4 AS (SELECT *, coalesce(last_value(CASE WHEN setter IS NOT NULL THEN flags END IGNORE NULLS) {_RUN}, 0)
+         AS flags_at_setter FROM a3),
+a5 AS (SELECT *, CASE WHEN setter IS NOT NULL THEN setter WHEN flags > flags_at_setter THEN 'READY'
+                      ELSE seg_mode END AS mode_after FROM a4),
+a6 AS (SELECT *, lag(mode_after) {_W} AS prev_mode FROM a5),
+a7 AS (SELECT *, coalesce(prev_ts IS NOT NULL AND gap > CASE WHEN prev_mode = 'STARTUP' THEN 6 ELSE 3 END, false)
+         AS silence FROM a6),
+a AS (SELECT *, CASE WHEN silence THEN 'READY' ELSE coalesce(prev_mode, 'STARTUP') END AS mode_met FROM a7),
+c AS (SELECT *, CASE WHEN starts_with(frame, 'S144') THEN {_digits_sql(5)}
+                     WHEN starts_with(frame, 'S11') THEN {_digits_sql(4)}
+                     WHEN starts_with(frame, 'S143') AND mode_met <> 'READY' THEN 0 END AS value,
+         CASE WHEN starts_with(frame, 'S143') THEN 'zero' WHEN starts_with(frame, 'S144') THEN 'monitored'
+              ELSE 'requested' END AS kind
+       FROM a)
+"""
+
+DEVICE_OUTAGES_SQL = f"""
+WITH {_ANNOTATED_SQL}
+SELECT device_id, prev_ts AS started, ts AS ended, CAST(gap AS DOUBLE) AS seconds FROM a WHERE silence
+"""
+
+WEIGHT_CHANGES_SQL = f"""
+WITH {_ANNOTATED_SQL},
+d AS (SELECT *, lag(value, 1, 0) {_W} AS last FROM c WHERE value IS NOT NULL)
+SELECT device_id, ts, seq, value AS weight, kind = 'monitored' AND abs(value - last) > 2 AS flagged
+FROM d WHERE kind = 'zero' OR value <> last
+"""
+
+DEVICE_STATE_SQL = f"""
+WITH {_ANNOTATED_SQL},
+w AS (SELECT device_id, last(value ORDER BY ts, seq) AS last_weight FROM c WHERE value IS NOT NULL GROUP BY device_id),
+s AS (SELECT device_id, last(mode_after ORDER BY ts, seq) AS mode, max(ts) AS last_seen,
+        count(*) FILTER (WHERE silence) AS outages,
+        count(*) FILTER (WHERE starts_with(frame, 'S08') AND regexp_matches(substr(frame, 5), '[0-9]')) AS scans
+      FROM a GROUP BY device_id)
+SELECT s.device_id, s.mode, CAST(coalesce(w.last_weight, 0) AS INTEGER) AS last_weight, s.last_seen,
+  s.outages, s.scans
+FROM s LEFT JOIN w USING (device_id)
+"""

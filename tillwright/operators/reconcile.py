@@ -185,3 +185,10 @@ FROM lane_log l
 WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.verdict = 'MATCH' AND v.store_id = l.store_id
                   AND v.register_no = l.register_no AND v.trans_date = l.trans_date)
 """
+
+LANE_LOG_SQL = """
+SELECT store_id, datetime, register_no, emp_no, trans_no, trans_id, trans_type, trans_subtype, trans_status,
+  upc, description, department, scale, quantity, total, discountable, percentDiscount, memType, card_no,
+  trans_date
+FROM lane_log
+"""

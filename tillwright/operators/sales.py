@@ -259,3 +259,15 @@ FROM f
 """
 
 BARCODE_NORMALIZE_SQL = f"SELECT upc, {outside_upc_sql('upc')} AS outside_upc FROM products"
+
+SALES_DAY_PAYLOADS_SQL = f"""
+WITH e AS ({NIGHTLY_SALES_EXPORT_SQL})
+SELECT store_id, SaleDate, count(*) AS row_count,
+  CAST(json_object(
+    'replace', strftime(SaleDate, '%Y-%m-%d'),
+    'header', ['Source', 'UPC', 'SaleDate', 'Department', 'ItemCount', 'GrossPrice', 'MemberDiscount', 'SeniorDiscount'],
+    'data', list([Source, UPC, strftime(SaleDate, '%Y-%m-%d'), CAST(Department AS VARCHAR),
+                  CAST(ItemCount AS VARCHAR), CAST(GrossPrice AS VARCHAR), CAST(MemberDiscount AS VARCHAR),
+                  CAST(SeniorDiscount AS VARCHAR)] ORDER BY UPC NULLS FIRST)) AS VARCHAR) AS payload
+FROM e GROUP BY store_id, SaleDate
+"""

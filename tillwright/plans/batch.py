@@ -250,3 +250,4 @@ def weight_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def device_state(spark: SparkSession, source: str) -> DataFrame:
     return devices.device_state(Tables(spark, source).device_frames)
+
