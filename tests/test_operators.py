@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import basket, log
-from tillwright.functions.codes import outside_upc
+from tillwright.functions.codes import with_outside_upc
 from tillwright.functions.text import fold_ascii
 from tillwright.operators import close, devices, reconcile, sales
 from tillwright.sources import feeds
@@ -22,9 +22,12 @@ def test_outside_upc_examples(spark):
         "9999999999105": "9999999999105",
         "12.50DP105": "12.50DP105",
         "": "",
+        "0000000000000": "",
+        "00000012345678901": "123456789010",
+        "123456": "1234565",
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "c string")
-    got = dict(df.select("c", outside_upc(F.col("c")).alias("o")).collect())
+    got = dict(with_outside_upc(df, "c", "o").collect())
     assert got.pop(None) is None
     assert got == cases
 

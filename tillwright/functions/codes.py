@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.rules import DEFAULT_RULES, StoreRules
@@ -46,41 +46,58 @@ def is_stock(rules: StoreRules = DEFAULT_RULES) -> Column:
 
 
 def strip_zeros(col: Column) -> Column:
-    return F.regexp_replace(col, "^0+", "")
+    return F.ltrim(col, F.lit("0"))
 
 
-def _pad_at_least(col: Column, width: int) -> Column:
-    # lpad truncates longer strings, so pad only when shorter.
-    return F.when(F.length(col) < width, F.lpad(col, width, "0")).otherwise(col)
+def with_outside_upc(
+    df: DataFrame, source: str, name: str, rules: StoreRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add column ``name``: code column ``source`` in the check-digit form outside
+    catalogs join on.
 
+    Non-digit codes pass through. A code starting with nine 9s, or whose value
+    is at most the short-code limit, gets no check digit; any other is padded to
+    13 digits and gets one (weights 3, 1, 3, ... from the left). Then leading
+    zeros go, and a value above 99,999,999 is padded back to 12 digits. Nothing
+    is ever truncated.
 
-def check_digit(code13: Column) -> Column:
-    """Check digit of a 13-digit string: weights 3,1,3,... from the left."""
-    total = F.lit(0)
-    for i, w in enumerate(_CHECK_WEIGHTS):
-        total = total + F.substring(code13, i + 1, 1).cast("int") * int(w)
-    return F.pmod(F.lit(10) - F.pmod(total, F.lit(10)), F.lit(10))
-
-
-def outside_upc(col: Column, rules: StoreRules = DEFAULT_RULES) -> Column:
-    """Rewrite a code into the check-digit form that outside catalogs join on.
-
-    Non-digit codes pass through. A code starting with nine 9s, or at most the
-    short-code limit, gets no check digit; any other gets one after padding to
-    13 digits. Then leading zeros go, and a value above 99,999,999 is padded
-    back to at least 12 digits.
+    The steps are separate projections: each intermediate is referenced many
+    times by the next step, so Catalyst keeps them apart and whole-stage codegen
+    computes each once per row instead of inlining a deeply nested expression.
     """
-    digits = all_digits(col)
-    stripped = strip_zeros(col)
-    # Value <= short_code_max, compared on the digit string without overflow.
-    short = (F.length(stripped) < len(str(rules.short_code_max))) | (
-        (F.length(stripped) == len(str(rules.short_code_max)))
-        & (stripped <= F.lit(str(rules.short_code_max)))
+    c = F.col(source)
+    short_len = len(str(rules.short_code_max))
+    # Step 1: digits flag, 13-character form, value without leading zeros.
+    # lpad truncates a longer code to its first 13 characters, which are the
+    # ones weighted; the appended digit still follows the whole code.
+    staged = df.withColumns(
+        {
+            "_upc_digits": F.coalesce(all_digits(c), F.lit(False)),
+            "_upc_13": F.lpad(c, 13, "0"),
+            "_upc_value": strip_zeros(c),
+        }
+    )
+    # Step 2: the check digit, from the digit characters' code points (no casts).
+    weighted = sum(
+        (F.ascii(F.substring("_upc_13", i + 1, 1)) - 48) * int(w)
+        for i, w in enumerate(_CHECK_WEIGHTS)
+    )
+    no_check = c.startswith("9" * 9) | (F.length("_upc_value") <= short_len)
+    staged = staged.withColumn(
+        "_upc_checked",
+        F.when(~F.col("_upc_digits") | no_check, c).otherwise(
+            F.concat(
+                F.when(F.length(c) < 13, F.col("_upc_13")).otherwise(c),
+                F.pmod(F.lit(10) - F.pmod(weighted, F.lit(10)), F.lit(10)).cast("string"),
+            )
+        ),
+    )
+    # Step 3: strip zeros; pad 9- to 11-digit values back to 12 digits.
+    staged = staged.withColumn("_upc_trimmed", strip_zeros("_upc_checked"))
+    t = F.col("_upc_trimmed")
+    out = F.when(~F.col("_upc_digits"), c).when(
+        F.length(t).between(9, 11), F.lpad(t, 12, "0")
+    ).otherwise(t)
+    return staged.withColumn(name, out).drop(
+        "_upc_digits", "_upc_13", "_upc_value", "_upc_checked", "_upc_trimmed"
     )
-    no_check = col.startswith("999999999") | short
-    padded = _pad_at_least(col, 13)
-    with_check = F.when(no_check, col).otherwise(F.concat(padded, check_digit(padded).cast("string")))
-    trimmed = strip_zeros(with_check)
-    big = (F.length(trimmed) > 8) | ((F.length(trimmed) == 8) & (trimmed > F.lit("99999999")))
-    result = F.when(big, _pad_at_least(trimmed, 12)).otherwise(trimmed)
-    return F.when(digits, result).otherwise(col)

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.codes import is_merchandise, is_open_ring, item_key, outside_upc
+from tillwright.functions.codes import is_merchandise, is_open_ring, item_key, with_outside_upc
 from tillwright.functions.screens import between_dates, valid_lines
 from tillwright.rules import DEFAULT_RULES, StoreRules
 
@@ -105,9 +105,7 @@ def sales_export(
     The UPC is computed per line before the single aggregation, so the export
     needs no second shuffle and codes that meet in one outside UPC are merged.
     """
-    sel = _sales_lines(lines, start, end, rules).withColumn(
-        "UPC", outside_upc(F.col("item_key"), rules)
-    )
+    sel = with_outside_upc(_sales_lines(lines, start, end, rules), "item_key", "UPC", rules)
     agg = sel.groupBy("store_id", F.col("trans_date").alias("SaleDate"), "UPC").agg(*_sales_aggs())
     return agg.select(
         F.lit(source).alias("Source"),
@@ -169,7 +167,7 @@ def merchandise_item_keys(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -
 
 def barcode_normalize(products: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Each catalog code beside its outside check-digit form."""
-    return products.select("upc", outside_upc(F.col("upc"), rules).alias("outside_upc"))
+    return with_outside_upc(products.select("upc"), "upc", "outside_upc", rules)
 
 
 # Reference SQL (DuckDB) over views named like the tables.
