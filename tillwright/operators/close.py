@@ -4,8 +4,9 @@ the day history with empty days, the stacked printable report, and log profiles.
 All sections of a report are computed in one pass: each screened line is
 tagged with the sections it belongs to (a line may count in more than one),
 exploded, and aggregated once, so the whole report costs one scan and one
-shuffle. The two lookups (departments, tenders) are fixed small tables and
-are broadcast.
+shuffle. The two lookups (departments, tenders) are small tables; the planner
+broadcasts them when their measured size is under the broadcast threshold and
+shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -53,16 +54,16 @@ def tender_rank(code: Column, matched: Column, rules: StoreRules = DEFAULT_RULES
 
 
 def with_department(lines: DataFrame, departments: DataFrame) -> DataFrame:
-    """Left join of the department lookup (16 fixed rows, broadcast)."""
+    """Left join of the department lookup on the line's department."""
     d = departments.select("dept_no", "dept_name")
-    return lines.join(F.broadcast(d), lines["department"] == d["dept_no"], "left")
+    return lines.join(d, lines["department"] == d["dept_no"], "left")
 
 
 def with_tender(lines: DataFrame, tenders: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Left join of the tender lookup (fixed, broadcast) on the computed tender code."""
+    """Left join of the tender lookup on the computed tender code."""
     t = tenders.select("TenderCode", "TenderName")
     lines = lines.withColumn("tender_code", tender_code(rules))
-    return lines.join(F.broadcast(t), lines["tender_code"] == t["TenderCode"], "left")
+    return lines.join(t, lines["tender_code"] == t["TenderCode"], "left")
 
 
 def _section_entries(rules: StoreRules) -> list[Column]:

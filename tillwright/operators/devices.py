@@ -6,11 +6,12 @@ Device modes: STARTUP (initially, and after a not-ready frame), WEIGHING
 silence is a gap between consecutive frames longer than 3 s, or 6 s while in
 STARTUP; the frame after a silence finds the device READY.
 
-The sequential mode logic is expressed with window functions over each
-device's frames in ``(ts, seq)`` order; all windows share one partitioning and
-ordering, so the plan sorts each device's frames once. The mode after a frame
-depends only on the last mode-setting frame and on whether a silence occurred
-since, which running sums over the same window answer without a loop.
+The sequential mode logic is expressed with window functions in ``(ts, seq)``
+order. The mode after a frame depends only on the last mode-setting frame and
+on whether a silence occurred since, which running sums answer without a
+loop. Windows are per device-day slice, never per whole device, so a device
+that sends a large share of all frames is still spread over many tasks; the
+state crossing a slice boundary is carried over one row per device and day.
 """
 
 from __future__ import annotations
@@ -89,54 +90,176 @@ def mode_set_by(frame: Column) -> Column:
     )
 
 
-def device_window() -> Window:
-    return Window.partitionBy("device_id").orderBy("ts", "seq")
+def _seconds(earlier: Column, later: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+def _threshold(mode: Column, rules: StoreRules) -> Column:
+    """Seconds of quiet that count as a silence after a frame that left ``mode``."""
+    return F.when(mode == STARTUP, rules.device_startup_offline_seconds).otherwise(
+        rules.device_offline_seconds
+    )
+
+
+def _weight_value(frame: Column) -> Column:
+    """The weight of a requested (S11) or monitored (S144) stable-weight frame, else null."""
+    return F.when(frame.startswith("S144"), _digits_after(frame, 5)).when(
+        frame.startswith("S11"), _digits_after(frame, 4)
+    )
+
+
+def slice_window() -> Window:
+    """Frames of one device-day slice in (ts, seq) order."""
+    return Window.partitionBy("device_id", "slice").orderBy("ts", "seq")
+
+
+def _running(w: Window) -> Window:
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _modes(seg_mode: Column, gap: Column, order: Window, rules: StoreRules):
+    """Running mode columns over ``order`` for rows with a ``setter`` column.
+
+    ``seg_mode`` is the mode of the last setter so far (or the mode entering
+    the run); a non-setter row whose gap exceeds the threshold of that mode is
+    a silence, and after one the mode is READY until the next setter. Returns
+    (flags, flags_at_setter, mode_after) columns to add in that order.
+    """
+    run = _running(order)
+    flag = (F.col("setter").isNull() & (gap > _threshold(seg_mode, rules))).cast("int")
+    flags = F.sum(F.coalesce(flag, F.lit(0))).over(run)
+    at_setter = F.coalesce(
+        F.last(F.when(F.col("setter").isNotNull(), F.col("flags")), ignorenulls=True).over(run),
+        F.lit(0),
+    )
+    mode_after = (
+        F.when(F.col("setter").isNotNull(), F.col("setter"))
+        .when(F.col("flags") > F.col("flags_at_setter"), F.lit(READY))
+        .otherwise(seg_mode)
+    )
+    return flags, at_setter, mode_after
+
+
+def _slice_states(local: DataFrame, rules: StoreRules) -> DataFrame:
+    """Per device-day slice: the mode, last frame time and last weight entering it.
+
+    A slice that holds a mode-setting frame leaves a mode that does not depend
+    on how it was entered (its last ``local_after``). A slice without one keeps
+    its entry mode unless its largest gap, the first frame's gap from the
+    previous slice included, is a silence for that mode. That is the frame
+    rule again, one level up, so the same running columns solve it over each
+    device's slices: one row per device and day, however many frames it sent.
+
+    The weight a slice leaves is its last weight candidate whose status is
+    known inside the slice; only a stable zero that is the slice's first
+    setter depends on the entry mode (it emits 0 unless it meets READY).
+    """
+    summary = local.groupBy("device_id", "slice").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("local_after", F.struct("ts", "seq")).alias("setter"),
+        F.max(F.when(F.col("setters_before") == 0, F.col("local_gap"))).alias("gap_head"),
+        F.max_by(
+            "local_cand", F.when(F.col("local_cand").isNotNull(), F.struct("ts", "seq"))
+        ).alias("last_cand"),
+        F.bool_or("first_setter_zero").alias("first_setter_zero"),
+    )
+    wd = Window.partitionBy("device_id").orderBy("slice")
+    run = _running(wd)
+    s = summary.withColumn("prev_last_ts", F.lag("last_ts").over(wd))
+    gap = F.greatest(_seconds(F.col("prev_last_ts"), F.col("first_ts")), F.col("gap_head"))
+    seg = F.coalesce(F.last("setter", ignorenulls=True).over(run), F.lit(STARTUP))
+    s = s.withColumn("seg_mode", seg).withColumn("gap", gap)
+    flags, at_setter, mode_after = _modes(F.col("seg_mode"), F.col("gap"), wd, rules)
+    s = s.withColumn("flags", flags).withColumn("flags_at_setter", at_setter)
+    s = s.withColumn("exit_mode", mode_after)
+    s = s.withColumn("mode_in", F.coalesce(F.lag("exit_mode").over(wd), F.lit(STARTUP)))
+    met_ready = (F.col("mode_in") == READY) | F.coalesce(
+        F.col("gap") > _threshold(F.col("mode_in"), rules), F.lit(False)
+    )
+    zero_first = F.coalesce(F.col("first_setter_zero"), F.lit(False)) & ~met_ready
+    s = s.withColumn("exit_weight", F.coalesce(F.col("last_cand"), F.when(zero_first, F.lit(0))))
+    before = wd.rowsBetween(Window.unboundedPreceding, -1)
+    weight_in = F.coalesce(F.last("exit_weight", ignorenulls=True).over(before), F.lit(0))
+    return s.select("device_id", "slice", "prev_last_ts", "mode_in", weight_in.alias("weight_in"))
 
 
 def annotate(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Each distinct non-null frame with its gap, the mode it meets and the mode after it.
 
-    Adds: prev_ts, gap (seconds), silence (gap counts as an outage), mode_met
-    (after a silence READY), mode_after.
+    Adds: slice (the device-day), prev_ts, gap (seconds), silence (the gap
+    counts as an outage), mode_met (READY after a silence), mode_after and
+    weight_in (the last emitted weight when the slice begins).
+
+    The rules are sequential per device, but a device's history is never
+    sorted in one task: frames are windowed per device-day slice, a first
+    pass summarises each slice, a pass over the per-slice rows (one per
+    device and day) carries the mode and the last frame time into the next
+    slice, and a second pass over each slice applies them.
     """
-    w = device_window()
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quiet, startup_quiet = rules.device_offline_seconds, rules.device_startup_offline_seconds
-    df = (
+    w = slice_window()
+    run = _running(w)
+    # Copies of a frame share device_id, seq and so ts and slice: one shuffle by
+    # slice serves both the de-duplication and every slice window after it.
+    base = (
         frames.filter(F.col("frame").isNotNull())
-        .dropDuplicates(["device_id", "seq"])
-        .select("device_id", "ts", "seq", "frame")
+        .select("device_id", "ts", "seq", "frame", F.to_date("ts").alias("slice"))
+        .repartition("device_id", "slice")
+        .dropDuplicates(["device_id", "slice", "seq"])
         .withColumn("setter", mode_set_by(F.col("frame")))
-        .withColumn("prev_ts", F.lag("ts").over(w))
-        .withColumn(
-            "gap", F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts")) / F.lit(1e6)
-        )
-        # Mode of the last mode-setting frame so far (initially STARTUP).
-        .withColumn("seg_mode", F.coalesce(F.last("setter", ignorenulls=True).over(run), F.lit(STARTUP)))
     )
-    # A non-setting frame after a long enough gap means a silence happened since the last setter.
-    threshold = F.when(F.col("seg_mode") == STARTUP, startup_quiet).otherwise(quiet)
-    flag = (F.col("setter").isNull() & (F.col("gap") > threshold)).cast("int")
-    df = df.withColumn("flags", F.sum(F.coalesce(flag, F.lit(0))).over(run))
-    df = df.withColumn(
-        "flags_at_setter",
-        F.coalesce(
-            F.last(F.when(F.col("setter").isNotNull(), F.col("flags")), ignorenulls=True).over(run),
-            F.lit(0),
-        ),
+    # Slice-local pass: what can be known without the slices before.
+    local = (
+        base.withColumn("lag_ts", F.lag("ts").over(w))
+        .withColumn("local_gap", _seconds(F.col("lag_ts"), F.col("ts")))
+        .withColumn("local_seg", F.last("setter", ignorenulls=True).over(run))
+    )
+    flags, at_setter, local_after = _modes(F.col("local_seg"), F.col("local_gap"), w, rules)
+    local = (
+        local.withColumn("flags", flags)
+        .withColumn("flags_at_setter", at_setter)
+        # Unknown (null) before the slice's first setter: that depends on the entry mode.
+        .withColumn("local_after", F.when(F.col("local_seg").isNotNull(), local_after))
+        .drop("flags", "flags_at_setter")
+    )
+    # Weight candidates whose status the slice alone decides: weight frames, and
+    # stable zeros after the first setter (the mode they meet is known there).
+    is_setter = F.col("setter").isNotNull().cast("int")
+    local = local.withColumn("setters_before", F.sum(is_setter).over(run) - is_setter)
+    prev_after = F.lag("local_after").over(w)
+    local_met = F.when(
+        prev_after.isNotNull(),
+        F.when(F.col("local_gap") > _threshold(prev_after, rules), F.lit(READY)).otherwise(prev_after),
+    )
+    zero = F.col("frame").startswith("S143")
+    local = local.withColumn("local_met", local_met).withColumns(
+        {
+            "local_cand": F.coalesce(
+                _weight_value(F.col("frame")),
+                F.when(zero & (F.col("local_met") != READY), F.lit(0)),
+            ),
+            "first_setter_zero": zero & (F.col("setters_before") == 0),
+        }
     )
-    mode_after = F.when(F.col("setter").isNotNull(), F.col("setter")).when(
-        F.col("flags") > F.col("flags_at_setter"), F.lit(READY)
-    ).otherwise(F.col("seg_mode"))
-    df = df.withColumn("mode_after", mode_after)
-    prev_mode = F.lag("mode_after").over(w)
-    df = df.withColumn("prev_mode", prev_mode)
-    silence = F.col("prev_ts").isNotNull() & (
-        F.col("gap") > F.when(F.col("prev_mode") == STARTUP, startup_quiet).otherwise(quiet)
+    states = _slice_states(local, rules)
+    df = local.join(states, ["device_id", "slice"], "left")
+    df = df.withColumn("prev_ts", F.coalesce(F.col("lag_ts"), F.col("prev_last_ts")))
+    df = df.withColumn("gap", _seconds(F.col("prev_ts"), F.col("ts")))
+    df = df.withColumn("seg_mode", F.coalesce(F.col("local_seg"), F.col("mode_in")))
+    flags, at_setter, mode_after = _modes(F.col("seg_mode"), F.col("gap"), w, rules)
+    df = (
+        df.withColumn("flags", flags)
+        .withColumn("flags_at_setter", at_setter)
+        .withColumn("mode_after", mode_after)
     )
+    df = df.withColumn("prev_mode", F.coalesce(F.lag("mode_after").over(w), F.col("mode_in")))
+    silence = F.col("prev_ts").isNotNull() & (F.col("gap") > _threshold(F.col("prev_mode"), rules))
     df = df.withColumn("silence", F.coalesce(silence, F.lit(False)))
-    mode_met = F.when(F.col("silence"), F.lit(READY)).otherwise(F.coalesce("prev_mode", F.lit(STARTUP)))
-    return df.withColumn("mode_met", mode_met)
+    mode_met = F.when(F.col("silence"), F.lit(READY)).otherwise(F.col("prev_mode"))
+    return df.withColumn("mode_met", mode_met).select(
+        "device_id", "ts", "seq", "frame", "slice", "setter", "prev_ts", "gap", "seg_mode",
+        "mode_after", "prev_mode", "silence", "mode_met", "weight_in",
+    )
 
 
 def device_outages(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
@@ -154,12 +277,8 @@ def weight_candidates(annotated: DataFrame) -> DataFrame:
     its value, so the previous candidate's value is the weight to compare with.
     """
     f = F.col("frame")
-    requested = _digits_after(f, 4)
-    monitored = _digits_after(f, 5)
-    value = (
-        F.when(f.startswith("S144"), monitored)
-        .when(f.startswith("S11"), requested)
-        .when(f.startswith("S143") & (F.col("mode_met") != READY), F.lit(0))
+    value = F.coalesce(
+        _weight_value(f), F.when(f.startswith("S143") & (F.col("mode_met") != READY), F.lit(0))
     )
     return annotated.withColumn("value", value).filter(F.col("value").isNotNull()).withColumn(
         "kind", F.when(f.startswith("S143"), "zero").when(f.startswith("S144"), "monitored").otherwise("requested")
@@ -167,10 +286,14 @@ def weight_candidates(annotated: DataFrame) -> DataFrame:
 
 
 def weight_changes(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Stable weights emitted only when they change, with monitor jumps flagged."""
-    w = device_window()
+    """Stable weights emitted only when they change, with monitor jumps flagged.
+
+    The weight to compare with is the previous candidate's value in the
+    device-day slice, or for its first candidate the weight the slice began
+    with (carried over the per-slice rows by :func:`annotate`).
+    """
     c = weight_candidates(annotate(frames, rules)).withColumn(
-        "last", F.lag("value", 1, 0).over(w)
+        "last", F.coalesce(F.lag("value").over(slice_window()), F.col("weight_in"))
     )
     emit = (F.col("kind") == "zero") | (F.col("value") != F.col("last"))
     flagged = (F.col("kind") == "monitored") & (

@@ -47,8 +47,9 @@ def latest_line(lines: DataFrame, by=LANE_KEY) -> DataFrame:
 def latest_transaction(lines: DataFrame) -> DataFrame:
     """All lines of the transaction that owns each lane's newest row (picked before screening)."""
     newest = latest_line(lines).select(*TXN_KEY)
-    # One row per lane: bounded by the number of registers, not by the log.
-    return lines.join(F.broadcast(newest), TXN_KEY, "left_semi")
+    # One row per lane. AQE measures it after the aggregation and broadcasts it
+    # when it is under the threshold; a chain with very many lanes shuffles.
+    return lines.join(newest, TXN_KEY, "left_semi")
 
 
 def latest_sale_deltas(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
