@@ -66,47 +66,51 @@ def with_tender(lines: DataFrame, tenders: DataFrame, rules: StoreRules = DEFAUL
     return lines.join(t, lines["tender_code"] == t["TenderCode"], "left")
 
 
+def _line_keys(rules: StoreRules) -> dict[str, Column]:
+    """Per screened line, the keys that decide which section rows it counts in."""
+    tax = F.coalesce(is_tax(rules), F.lit(False))
+    return {
+        # Department section: any line with a department other than 0.
+        "dept": F.when(F.coalesce(is_department_line(), F.lit(False)), F.col("department")),
+        "tax_label": F.when(
+            tax, F.when(F.col("total") == 0, F.lit("Non-taxed")).otherwise(F.lit("Taxed"))
+        ),
+        "is_discount": F.coalesce(is_discount(rules), F.lit(False)),
+        "pct": F.when(F.coalesce(is_discount(rules), F.lit(False)), F.col("percentDiscount")),
+        "is_tender": F.coalesce(is_tender(rules), F.lit(False)),
+        "tender_code": F.when(F.coalesce(is_tender(rules), F.lit(False)), tender_code(rules)),
+    }
+
+
 def _section_entries(rules: StoreRules) -> list[Column]:
-    """For a joined line, one struct per section it counts in (null where it does not)."""
-    bulk = F.col("department").isin(*rules.bulk_departments) | (F.col("scale") == 1)
+    """For a pre-aggregated key row, one struct per section it counts in (null where none)."""
     dept_label = F.when(
         F.col("dept_no").isNotNull(), F.concat_ws(" ", F.col("dept_no").cast("string"), "dept_name")
     ).otherwise(F.lit(""))
-    one = F.lit(Decimal("1.000")).cast("decimal(12,3)")
 
     def entry(cond, section, label, qty, value, key):
         return F.when(
-            F.coalesce(cond, F.lit(False)),
+            cond,
             F.struct(
                 F.lit(section).alias("section"),
                 label.cast("string").alias("group_label"),
-                qty.cast("decimal(12,3)").alias("quantity"),
-                value.cast("decimal(12,2)").alias("value"),
+                qty.cast("decimal(22,3)").alias("quantity"),
+                value.cast("decimal(22,2)").alias("value"),
                 key.cast("int").alias("sort_key"),
             ),
         )
 
     matched = F.col("TenderCode").isNotNull()
+    lines = F.col("lines").cast("decimal(22,3)")
     return [
-        entry(
-            is_department_line(), "department", dept_label,
-            F.when(F.coalesce(bulk, F.lit(False)), one).otherwise(F.col("quantity")),
-            F.col("total"), F.col("dept_no"),
-        ),
-        entry(
-            is_tax(rules), "tax",
-            F.when(F.col("total") == 0, F.lit("Non-taxed")).otherwise(F.lit("Taxed")),
-            one, F.col("total"), F.when(F.col("total") == 0, F.lit(1)).otherwise(F.lit(2)),
-        ),
-        entry(
-            is_discount(rules), "discount",
-            F.concat(F.col("percentDiscount").cast("string"), F.lit("%")),
-            one, -F.col("total"), F.col("percentDiscount"),
-        ),
-        entry(
-            is_tender(rules), "tender", F.col("TenderName"), one, -F.col("total"),
-            tender_rank(F.col("tender_code"), matched, rules),
-        ),
+        entry(F.col("dept").isNotNull(), "department", dept_label, F.col("dept_qty"),
+              F.col("total"), F.col("dept_no")),
+        entry(F.col("tax_label").isNotNull(), "tax", F.col("tax_label"), lines, F.col("total"),
+              F.when(F.col("tax_label") == "Non-taxed", F.lit(1)).otherwise(F.lit(2))),
+        entry(F.col("is_discount"), "discount", F.concat(F.col("pct").cast("string"), F.lit("%")),
+              lines, -F.col("total"), F.col("pct")),
+        entry(F.col("is_tender"), "tender", F.col("TenderName"), lines, -F.col("total"),
+              tender_rank(F.col("tender_code"), matched, rules)),
     ]
 
 
@@ -119,19 +123,38 @@ def section_rows(
     screen: bool = True,
     rules: StoreRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """All close sections in the report-row shape, in one pass and one aggregation.
+    """All close sections in the report-row shape.
 
     Columns: store_id, trans_date, [register_no], section, group_label, quantity,
     value, sort_key.
+
+    The screened lines are first reduced to one row per store-day and
+    combination of section keys (department, tax label, discount percent,
+    tender code); partial aggregation does that map-side, before the shuffle.
+    The lookups, labels and the split into sections then work on those few
+    rows, not on every log line. A line may count in more than one section.
     """
     if screen:
         lines = valid_lines(lines, "close", rules)
     cols = ["store_id", "trans_date"] + (["register_no"] if by_lane else [])
-    needed = cols + [
-        "department", "scale", "quantity", "total", "trans_type", "upc", "percentDiscount",
-        "description", "trans_subtype",
-    ]
-    joined = with_tender(with_department(lines.select(*needed), departments), tenders, rules)
+    bulk = F.coalesce(
+        F.col("department").isin(*rules.bulk_departments) | (F.col("scale") == 1), F.lit(False)
+    )
+    keys = _line_keys(rules)
+    reduced = lines.select(
+        *cols, *[c.alias(k) for k, c in keys.items()],
+        F.when(bulk, F.lit(Decimal("1.000"))).otherwise(F.col("quantity")).alias("dept_qty"),
+        "total",
+    ).groupBy(*cols, *keys).agg(
+        F.sum("dept_qty").alias("dept_qty"),
+        F.sum("total").alias("total"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    d = departments.select("dept_no", "dept_name")
+    t = tenders.select("TenderCode", "TenderName")
+    joined = reduced.join(d, reduced["dept"] == d["dept_no"], "left").join(
+        t, reduced["tender_code"] == t["TenderCode"], "left"
+    )
     entries = [e for e, s in zip(_section_entries(rules), SECTIONS) if s in sections]
     tagged = joined.select(
         *cols, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
