@@ -1,4 +1,4 @@
-"""Device rules against a brute-force sequential replay, on made-up frames that cross
+"""Device rules and daily health against a brute-force sequential replay, on made-up frames that cross
 midnight with short gaps, so mode, last frame time and last weight must carry
 from one device-day slice into the next."""
 
@@ -42,19 +42,24 @@ def replay(rows):
             continue
         seen.add((d, seq))
         by_dev.setdefault(d, []).append((ts, seq, frame))
-    outages, weights, state = set(), set(), set()
+    outages, weights, state, days = set(), set(), set(), {}
     for d, frames in by_dev.items():
         mode, last_ts, last_w, n_out, scans = STARTUP, None, 0, 0, 0
         for ts, seq, f in sorted(frames):
+            day = days.setdefault((d, ts.date()), dict(frames=0, scans=0, outages=0, offline=0.0, first=ts))
+            day["frames"] += 1
             if last_ts is not None:
                 gap = (ts - last_ts).total_seconds()
                 if gap > (6 if mode == STARTUP else 3):
                     outages.add((d, last_ts, ts, gap))
                     n_out += 1
+                    day["outages"] += 1
+                    day["offline"] += gap
                     mode = READY
             last_ts = ts
             if f.startswith("S08") and any(c.isdigit() for c in f[4:]):
                 scans += 1
+                day["scans"] += 1
             if f.startswith("S140"):
                 mode = STARTUP
             elif f.startswith("S143"):
@@ -69,20 +74,26 @@ def replay(rows):
                 if w is not None:
                     last_w = w
                 mode = WEIGHING
+            day["last"], day["mode"] = ts, mode
         state.add((d, mode, last_w, last_ts, n_out, scans))
-    return outages, weights, state
+    health = {
+        (d, day, v["frames"], v["scans"], v["outages"], v["offline"], v["first"], v["last"], v["mode"])
+        for (d, day), v in days.items()
+    }
+    return outages, weights, state, health
 
 
 def test_slices_match_sequential_replay(spark):
     rows = [r for seed in range(6) for r in made_up_frames(seed, 10 + seed)]
     df = spark.createDataFrame(rows, "device_id int, ts timestamp_ntz, seq bigint, frame string")
-    want_out, want_w, want_state = replay(rows)
+    want_out, want_w, want_state, want_health = replay(rows)
     got_out = {tuple(r) for r in devices.device_outages(df).collect()}
     got_w = {tuple(r) for r in devices.weight_changes(df).collect()}
     got_state = {tuple(r) for r in devices.device_state(df).collect()}
     assert got_out == want_out
     assert got_w == want_w
     assert got_state == want_state
+    assert {tuple(r) for r in devices.device_day_health(df).collect()} == want_health
     # The made-up frames do cross midnight without a silence.
     crossings = 0
     for d in {r[0] for r in rows}:

@@ -270,19 +270,24 @@ def device_outages(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> Data
     )
 
 
-def weight_candidates(annotated: DataFrame) -> DataFrame:
-    """Frames that may emit a weight: weight frames and stable zeros met outside READY.
+def with_weight_value(annotated: DataFrame) -> DataFrame:
+    """Add ``value`` (the weight a frame would emit, else null) and its ``kind``.
 
-    ``value`` is the weight; after any candidate the last emitted weight equals
-    its value, so the previous candidate's value is the weight to compare with.
+    Weight frames always carry a value; a stable zero carries 0 when it meets
+    a mode other than READY. After any frame with a value, the last emitted
+    weight equals that value.
     """
     f = F.col("frame")
     value = F.coalesce(
         _weight_value(f), F.when(f.startswith("S143") & (F.col("mode_met") != READY), F.lit(0))
     )
-    return annotated.withColumn("value", value).filter(F.col("value").isNotNull()).withColumn(
-        "kind", F.when(f.startswith("S143"), "zero").when(f.startswith("S144"), "monitored").otherwise("requested")
-    )
+    kind = F.when(f.startswith("S143"), "zero").when(f.startswith("S144"), "monitored").otherwise("requested")
+    return annotated.withColumn("value", value).withColumn("kind", kind)
+
+
+def weight_candidates(annotated: DataFrame) -> DataFrame:
+    """Frames that may emit a weight: weight frames and stable zeros met outside READY."""
+    return with_weight_value(annotated).filter(F.col("value").isNotNull())
 
 
 def weight_changes(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
@@ -304,26 +309,53 @@ def weight_changes(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> Data
     )
 
 
+def _is_scan() -> Column:
+    return F.col("frame").startswith("S08") & F.substring("frame", 5, 1 << 20).rlike("[0-9]")
+
+
 def device_state(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Per device after all its frames: mode, last weight, last sign of life, outages, scans."""
-    a = annotate(frames, rules)
-    cand = weight_candidates(a)
-    last_weight = cand.groupBy("device_id").agg(
-        F.max_by("value", F.struct("ts", "seq")).alias("last_weight")
-    )
-    scans = F.col("frame").startswith("S08") & F.substring("frame", 5, 1 << 20).rlike("[0-9]")
+    """Per device after all its frames: mode, last weight, last sign of life, outages, scans.
+
+    One pass over the annotated frames; every aggregate is combinable, so a
+    device with a large share of the frames is reduced map-side.
+    """
+    a = with_weight_value(annotate(frames, rules))
+    order = F.struct("ts", "seq")
     per = a.groupBy("device_id").agg(
-        F.max_by("mode_after", F.struct("ts", "seq")).alias("mode"),
+        F.max_by("mode_after", order).alias("mode"),
+        F.max_by("value", F.when(F.col("value").isNotNull(), order)).alias("last_weight"),
         F.max("ts").alias("last_seen"),
         F.count_if("silence").alias("outages"),
-        F.count_if(scans).alias("scans"),
+        F.count_if(_is_scan()).alias("scans"),
     )
-    return per.join(last_weight, "device_id", "left").select(
+    return per.select(
         "device_id", "mode", F.coalesce("last_weight", F.lit(0)).cast("int").alias("last_weight"),
         "last_seen", "outages", "scans",
     )
 
 
+def device_day_health(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Per device and day: frames received, scans, outages ending that day and their
+    seconds offline, first and last sign of life, and the mode at the day's end.
+
+    A maintenance view: a device whose outages or offline time climb, or whose
+    frames drop, is failing. It aggregates the annotated frames on the
+    device-day slices they are already partitioned by, so it adds no shuffle.
+    """
+    a = annotate(frames, rules)
+    return a.groupBy("device_id", F.col("slice").alias("day")).agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(_is_scan()).alias("scans"),
+        F.count_if("silence").alias("outages"),
+        F.coalesce(F.sum(F.when(F.col("silence"), F.col("gap"))), F.lit(0.0)).cast("double").alias(
+            "offline_seconds"
+        ),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.max_by("mode_after", F.struct("ts", "seq")).alias("end_mode"),
+    )
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 def _digits_sql(start: int) -> str:
     rest = f"substr(frame, {start})"
@@ -413,3 +445,13 @@ SELECT s.device_id, s.mode, CAST(coalesce(w.last_weight, 0) AS INTEGER) AS last_
   s.outages, s.scans
 FROM s LEFT JOIN w USING (device_id)
 """
+
+DEVICE_DAY_HEALTH_SQL = f"""
+WITH {_ANNOTATED_SQL}
+SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS frames,
+  count(*) FILTER (WHERE starts_with(frame, 'S08') AND regexp_matches(substr(frame, 5), '[0-9]')) AS scans,
+  count(*) FILTER (WHERE silence) AS outages,
+  CAST(coalesce(sum(gap) FILTER (WHERE silence), 0) AS DOUBLE) AS offline_seconds,
+  min(ts) AS first_seen, max(ts) AS last_seen, last(mode_after ORDER BY ts, seq) AS end_mode
+FROM a GROUP BY device_id, CAST(ts AS DATE)
+"""

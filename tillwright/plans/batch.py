@@ -248,6 +248,10 @@ def weight_changes(spark: SparkSession, source: str) -> DataFrame:
     return devices.weight_changes(Tables(spark, source).device_frames)
 
 
+def device_day_health(spark: SparkSession, source: str) -> DataFrame:
+    return devices.device_day_health(Tables(spark, source).device_frames)
+
+
 def device_state(spark: SparkSession, source: str) -> DataFrame:
     return devices.device_state(Tables(spark, source).device_frames)
 
