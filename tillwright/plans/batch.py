@@ -27,69 +27,87 @@ def last_day(lines: DataFrame):
 # Item sales -----------------------------------------------------------------
 
 def daily_item_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Per store, day and item: quantity sold, gross sales and the member and senior discounts."""
     return sales.daily_item_sales(Tables(spark, source).trans_log)
 
 
 def daily_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Control totals of the daily item sales per store and day, and per store overall."""
     return sales.daily_totals(daily_item_sales(spark, source))
 
 
 def sales_export(spark: SparkSession, source: str, since=None) -> DataFrame:
+    """The outside sales export rows (check-digit UPC per store and day), from ``since`` on."""
     return sales.sales_export(Tables(spark, source).trans_log, EXPORT_SOURCE, start=since)
 
 
 def sales_day_payloads(spark: SparkSession, source: str) -> DataFrame:
+    """One JSON document per store-day of the sales export, replacing that day downstream."""
     return sales.sales_payloads(sales_export(spark, source))
 
 
 def merchandise_item_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct code and department sold: merchandise or not, open ring or not, item key."""
     return sales.merchandise_item_keys(Tables(spark, source).trans_log)
 
 
 def barcode_normalize(spark: SparkSession, source: str) -> DataFrame:
+    """Each catalog code beside the check-digit form outside catalogs join on."""
     return sales.barcode_normalize(Tables(spark, source).products)
 
 
 # End-of-day close -------------------------------------------------------------
 
 def department_report(spark: SparkSession, source: str) -> DataFrame:
+    """End-of-day department section: items and sales value per department and store-day."""
     t = Tables(spark, source)
     return close.department_report(t.trans_log, t.departments)
 
 
 def tax_report(spark: SparkSession, source: str) -> DataFrame:
+    """End-of-day tax section: count and sum of taxed and non-taxed tax lines per store-day."""
     return close.tax_report(Tables(spark, source).trans_log)
 
 
 def discount_report(spark: SparkSession, source: str) -> DataFrame:
+    """End-of-day discount section: basket discounts per percent and store-day."""
     return close.discount_report(Tables(spark, source).trans_log)
 
 
 def tender_report(spark: SparkSession, source: str) -> DataFrame:
+    """End-of-day tender section: money taken per tender name and store-day, cash back against cash."""
     t = Tables(spark, source)
     return close.tender_report(t.trans_log, t.tenders)
 
 
 def lane_tender_report(spark: SparkSession, source: str) -> DataFrame:
+    """The tender section per register: what each lane took per tender name and store-day."""
     t = Tables(spark, source)
     return close.lane_tender_report(t.trans_log, t.tenders)
 
 
 def close_history(spark: SparkSession, source: str) -> DataFrame:
+    """Section totals of the close for every store and every day of the log's range, empty days as zeros."""
     t = Tables(spark, source)
     return close.close_history(t.trans_log, t.departments, t.tenders)
 
 
 def close_checksum(spark: SparkSession, source: str) -> DataFrame:
+    """Per store-day: departments + tax - discounts - tenders, and whether it balances to the cent."""
     return close.close_checksum(Tables(spark, source).trans_log)
 
 
 def close_report(spark: SparkSession, source: str) -> DataFrame:
+    """The printable close: all sections stacked in report order and numbered per store-day."""
     t = Tables(spark, source)
     return close.close_report(t.trans_log, t.departments, t.tenders)
 
 
 def lane_close_report(spark: SparkSession, source: str, day=None) -> DataFrame:
+    """The lane-side close of one day (default: the lane copy's last day).
+
+    Per-lane tenders first, then the department, tax, discount and tender sections.
+    """
     t = Tables(spark, source)
     lanes = t.lane_log
     return close.lane_close_report(
@@ -98,14 +116,17 @@ def lane_close_report(spark: SparkSession, source: str, day=None) -> DataFrame:
 
 
 def unbalanced_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Baskets whose kept lines do not net to zero, to explain an unbalanced close."""
     return close.unbalanced_transactions(Tables(spark, source).trans_log)
 
 
 def line_kinds(spark: SparkSession, source: str) -> DataFrame:
+    """Lines, money and stock lines of each line kind per store-day, unscreened."""
     return close.line_kinds(Tables(spark, source).trans_log)
 
 
 def screen_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Rows kept and dropped by each exclusion profile per store-day."""
     return close.screen_profiles(Tables(spark, source).trans_log)
 
 
@@ -113,66 +134,87 @@ def screen_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def inventory_deltas(spark: SparkSession, source: str) -> DataFrame:
+    """Net quantity per transaction and item code of the lane copy, for the inventory system."""
     return inventory.inventory_deltas(Tables(spark, source).lane_log)
 
 
 def latest_lane_line(spark: SparkSession, source: str) -> DataFrame:
+    """Each lane's newest line and the transaction it belongs to."""
     return inventory.latest_line(Tables(spark, source).lane_log)
 
 
 def latest_sale_deltas(spark: SparkSession, source: str) -> DataFrame:
+    """Inventory deltas of the sale that just closed on each lane."""
     return inventory.latest_sale_deltas(Tables(spark, source).lane_log)
 
 
 def inventory_on_hand(spark: SparkSession, source: str) -> DataFrame:
+    """Stock per store and item: the latest shelf count less what sold since."""
     t = Tables(spark, source)
     return inventory.inventory_on_hand(t.stock_counts, t.trans_log)
 
 
 def intraday_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Sales per quarter hour of each store-day, with a day total."""
     return intraday.intraday_sales(Tables(spark, source).trans_log)
 
 
 def day_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Per lane-day fingerprints of the lane copy and of the office archive, stacked by side."""
     t = Tables(spark, source)
     return reconcile.both_fingerprints(t.lane_log, t.trans_log)
 
 
 def purge_range(spark: SparkSession, source: str, days=None, end=None) -> DataFrame:
+    """Per lane, the days a purge run covers: from its first day for ``days`` days or through ``end``."""
     return reconcile.purge_range(Tables(spark, source).lane_log, days, end)
 
 
 def archive_reconcile(spark: SparkSession, source: str, end=None) -> DataFrame:
+    """A verdict per lane-day: MATCH when the archive holds the lane's copy.
+
+    MISMATCH when it does not, NO_LOCAL_DATA when the lane copy has no rows that day.
+    """
     t = Tables(spark, source)
     return reconcile.reconcile(t.lane_log, t.trans_log, end)
 
 
 def reconcile_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per store: lane-days found, matched and mismatched, and the rows a purge would remove."""
     return reconcile.reconcile_summary(archive_reconcile(spark, source))
 
 
 def retention_tiers(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Rows, days and total of the clean sales log per store in each retention tier.
+
+    The tiers are today, the last 15 days, the last 92 days and all time.
+    """
     return nightly.retention_tiers(Tables(spark, source).trans_log, as_of)
 
 
 def last_sold(spark: SparkSession, source: str) -> DataFrame:
+    """When each catalog item last sold (null if never)."""
     t = Tables(spark, source)
     return nightly.last_sold(t.products, t.trans_log)
 
 
 def product_quarter_summary(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Weekly and whole-quarter quantity and sales per item for the previous calendar quarter."""
     return nightly.product_quarter_summary(Tables(spark, source).trans_log, as_of)
 
 
 def cashier_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Per store, day and cashier: baskets, items, sales, seconds ringing and average basket."""
     return nightly.cashier_performance(Tables(spark, source).trans_log)
 
 
 def account_history(spark: SparkSession, source: str) -> DataFrame:
+    """House-charge net per card and day, with the running balance."""
     return nightly.account_history(Tables(spark, source).trans_log)
 
 
 def equity_history(spark: SparkSession, source: str) -> DataFrame:
+    """Owner equity per card: total paid in, first and last purchase and payments."""
     return nightly.equity_history(Tables(spark, source).trans_log)
 
 
@@ -185,22 +227,27 @@ def feed_as_of(docs: DataFrame):
 
 
 def fold_product_text(spark: SparkSession, source: str) -> DataFrame:
+    """Catalog descriptions and brands folded to printable ASCII."""
     return masterdata.fold_product_text(Tables(spark, source).products)
 
 
 def member_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Typed member rows of the feed documents, one per data row, with their feed position."""
     return feeds.member_rows(Tables(spark, source).member_feed).drop("fetched_at")
 
 
 def product_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Typed catalog rows of the feed documents, one per data row, with their feed position."""
     return feeds.product_rows(Tables(spark, source).product_feed).drop("fetched_at")
 
 
 def member_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Member feed rows that cannot be loaded, each with its reason and raw text."""
     return feeds.rejects(Tables(spark, source).member_feed, "member")
 
 
 def feed_error_budget(spark: SparkSession, source: str) -> DataFrame:
+    """Per feed: rejected and accepted rows, and whether a sync must abort."""
     t = Tables(spark, source)
     return feeds.error_budget(t.member_feed, "member").unionByName(
         feeds.error_budget(t.product_feed, "product")
@@ -208,26 +255,37 @@ def feed_error_budget(spark: SparkSession, source: str) -> DataFrame:
 
 
 def conform_members(spark: SparkSession, source: str) -> DataFrame:
+    """Pricing attributes of each fed member: member type, check rights, display name, card line."""
     return masterdata.conform_members(masterdata.latest_members(Tables(spark, source).member_feed))
 
 
 def member_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The member pricing table after the feed and the house accounts.
+
+    Not written; :func:`tillwright.plans.publish.member_sync` publishes it.
+    """
     t = Tables(spark, source)
     docs = t.member_feed
     return masterdata.sync_members(t.custdata, docs, as_of if as_of is not None else feed_as_of(docs))
 
 
 def member_contact_sync(spark: SparkSession, source: str) -> DataFrame:
+    """The member contact table after the feed."""
     t = Tables(spark, source)
     return masterdata.sync_contacts(t.meminfo, t.member_feed)
 
 
 def member_dates_sync(spark: SparkSession, source: str) -> DataFrame:
+    """The membership dates table with an empty row for each fed card that had none."""
     t = Tables(spark, source)
     return masterdata.sync_dates(t.memdates, t.member_feed)
 
 
 def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The catalog after the feed, the short-code retirement and the sync marker.
+
+    Not written; :func:`tillwright.plans.publish.product_sync` publishes it.
+    """
     t = Tables(spark, source)
     docs = t.product_feed
     return masterdata.sync_products(t.products, docs, as_of if as_of is not None else feed_as_of(docs))
@@ -237,21 +295,26 @@ def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def device_events(spark: SparkSession, source: str) -> DataFrame:
+    """Scanner-scale frames decoded into scan, weight and status events."""
     return devices.device_events(Tables(spark, source).device_frames)
 
 
 def device_outages(spark: SparkSession, source: str) -> DataFrame:
+    """Each silence long enough to count a scanner-scale as offline."""
     return devices.device_outages(Tables(spark, source).device_frames)
 
 
 def weight_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Stable weights emitted only when they change, with monitor jumps flagged."""
     return devices.weight_changes(Tables(spark, source).device_frames)
 
 
 def device_day_health(spark: SparkSession, source: str) -> DataFrame:
+    """Per device and day: frames, scans, outages, seconds offline and the mode at day's end."""
     return devices.device_day_health(Tables(spark, source).device_frames)
 
 
 def device_state(spark: SparkSession, source: str) -> DataFrame:
+    """Per device after all its frames: mode, last weight, last sign of life, outages and scans."""
     return devices.device_state(Tables(spark, source).device_frames)
 
