@@ -64,12 +64,25 @@ def latest_sale_deltas(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -> D
 def inventory_on_hand(
     counts: DataFrame, lines: DataFrame, rules: StoreRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Latest shelf count per store and item less the quantity sold since it."""
+    """Latest shelf count per store and item less the quantity sold since it.
+
+    No line at or before the earliest latest count can count, so the log is
+    read from that day on (a scalar subquery; on a log partitioned by
+    trans_date it prunes every older day). The join of sold lines to the
+    counts is keyed by store and item; best sellers make hot keys, which AQE's
+    skew-join handling splits, the count side having one row per key.
+    """
     latest = counts.groupBy("store_id", "upc").agg(
         F.max(F.struct("counted_at", "on_hand")).alias("c")
     ).select("store_id", "upc", F.col("c.counted_at").alias("counted_at"),
              F.col("c.on_hand").alias("counted"))
-    sold_rows = lines.filter(keep("inventory", rules) & (F.col("trans_type") == rules.stock_type))
+    earliest = latest.select(F.min("counted_at")).scalar()
+    sold_rows = lines.filter(
+        (F.col("trans_date") >= F.to_date(earliest))
+        & (F.col("datetime") > earliest)
+        & keep("inventory", rules)
+        & (F.col("trans_type") == rules.stock_type)
+    )
     sold = (
         sold_rows.select("store_id", "upc", "datetime", "quantity")
         .join(latest.select("store_id", "upc", "counted_at"), ["store_id", "upc"])
