@@ -25,8 +25,13 @@ def status_code() -> Column:
     return F.upper(F.trim(F.col("trans_status")))
 
 
-def keep(profile: str, rules: StoreRules = DEFAULT_RULES) -> Column:
-    """Boolean column: does a row pass the ``profile`` screen? Never null."""
+def screen(profile: str, rules: StoreRules = DEFAULT_RULES) -> Column:
+    """Condition for a row to pass the ``profile`` screen, for use in ``filter``.
+
+    Null where a tested column is null, which a filter drops like false. Kept as
+    a plain conjunction so its simple parts (status not null, cashier and lane
+    tests) are pushed down to the Parquet scan.
+    """
     if profile == "none":
         return F.lit(True)
     if profile == "sales":
@@ -37,19 +42,24 @@ def keep(profile: str, rules: StoreRules = DEFAULT_RULES) -> Column:
         raise ValueError(f"unknown profile {profile!r}")
     cond = (
         F.col("trans_status").isNotNull()
-        & ~status_code().isin(*statuses)
         & (F.col("emp_no") != rules.training_emp_no)
+        & ~status_code().isin(*statuses)
     )
     if profile != "inventory":
         cond = cond & (F.col("register_no") != rules.training_register_no)
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def keep(profile: str, rules: StoreRules = DEFAULT_RULES) -> Column:
+    """Boolean column: does a row pass the ``profile`` screen? Never null."""
+    return F.coalesce(screen(profile, rules), F.lit(False))
 
 
 def valid_lines(lines: DataFrame, profile: str, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Keep the rows that pass one exclusion profile."""
     if profile == "none":
         return lines
-    return lines.filter(keep(profile, rules))
+    return lines.filter(screen(profile, rules))
 
 
 def between_dates(lines: DataFrame, start=None, end=None) -> DataFrame:

@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.codes import is_stock, strip_zeros
-from tillwright.functions.screens import keep, valid_lines
+from tillwright.functions.codes import positive_digits, strip_zeros
+from tillwright.functions.screens import screen, valid_lines
 from tillwright.rules import DEFAULT_RULES, StoreRules
 
 TXN_KEY = ["store_id", "trans_date", "register_no", "emp_no", "trans_no"]
@@ -19,7 +19,8 @@ LANE_KEY = ["store_id", "register_no"]
 
 def stock_lines(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Lines that move stock: the inventory screen, item lines with a positive code."""
-    return valid_lines(lines, "inventory", rules).filter(is_stock(rules)).withColumn(
+    stock = (F.col("trans_type") == rules.stock_type) & positive_digits(F.col("upc"))
+    return valid_lines(lines, "inventory", rules).filter(stock).withColumn(
         "code", strip_zeros(F.col("upc"))
     )
 
@@ -80,7 +81,7 @@ def inventory_on_hand(
     sold_rows = lines.filter(
         (F.col("trans_date") >= F.to_date(earliest))
         & (F.col("datetime") > earliest)
-        & keep("inventory", rules)
+        & screen("inventory", rules)
         & (F.col("trans_type") == rules.stock_type)
     )
     sold = (
