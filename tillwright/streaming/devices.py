@@ -156,8 +156,19 @@ def device_state_stream(
     max_files: int | None = None,
 ) -> DataFrame:
     """Run the device stream over what is available; return each device's latest state."""
+    return track_devices(spark, read_stream(spark, source, "device_frames", max_files), delay, path)
+
+
+def track_devices(
+    spark: SparkSession, frames: DataFrame, delay: str = "10 seconds", path: str | None = None
+) -> DataFrame:
+    """Apply a frame stream to the per-device state over what is available now.
+
+    Progress and state are kept under ``path``, so a rerun resumes where the
+    last one stopped; returns each device's latest state.
+    """
     path = path or new_folder(spark, "devices")
-    updates = stream_device_state(read_stream(spark, source, "device_frames", max_files), delay)
+    updates = stream_device_state(frames, delay)
     run_available(updates.writeStream.outputMode("update").foreachBatch(folder_sink(f"{path}/updates")),
                   f"{path}/progress")
     latest = latest_per_key(

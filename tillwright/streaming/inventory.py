@@ -88,6 +88,24 @@ def inventory_update_stream(
     Without explicit sinks, the primary and backup are batch folders under
     ``path``. The returned rows sum every delivered delta per transaction and code.
     """
+    lines = read_stream(spark, source, "lane_log", max_files)
+    return deliver_inventory(spark, lines, gap, delay, path, primary, backup)
+
+
+def deliver_inventory(
+    spark: SparkSession,
+    lines: DataFrame,
+    gap: str = "5 minutes",
+    delay: str | None = None,
+    path: str | None = None,
+    primary: Sink | None = None,
+    backup: Sink | None = None,
+) -> DataFrame:
+    """Run a lane-log stream's inventory deltas to the sinks over what is available now.
+
+    Progress is kept under ``path``, so a rerun resumes where the last one
+    stopped; returns everything the sinks received, netted per transaction and code.
+    """
     path = path or new_folder(spark, "inventory")
     primary = primary if primary is not None else folder_sink(f"{path}/primary")
     backup = backup if backup is not None else folder_sink(f"{path}/backup")
@@ -99,7 +117,7 @@ def inventory_update_stream(
         finally:
             deltas.unpersist()
 
-    baskets = stream_baskets(read_stream(spark, source, "lane_log", max_files), gap, delay)
+    baskets = stream_baskets(lines, gap, delay)
     run_available(baskets.writeStream.outputMode("append").foreachBatch(send), f"{path}/progress")
     return delivered(spark, path)
 
