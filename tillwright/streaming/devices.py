@@ -40,7 +40,7 @@ def _digits(text: str):
 
 
 class DeviceMachine:
-    """Sequential device rules for one device: the reference for the window formulation."""
+    """Device rules applied one frame at a time: the sequential form of what the batch windows compute."""
 
     def __init__(self, rules: StoreRules = DEFAULT_RULES, mode=STARTUP, last_weight=0,
                  last_us=None, last_seq=None, outages=0, scans=0):
