@@ -46,3 +46,20 @@ def test_lookups_are_broadcast_by_size(spark, data_root):
 def test_batch_jobs_stay_on_the_jvm(spark, data_root, name):
     df = getattr(batch, name)(spark, os.path.join(data_root, "sf0.001"))
     assert not PYTHON_NODES.search(_plan(df))
+
+
+def test_derived_date_bounds_prune_partitions(spark, data_root):
+    # The log written partitioned by day, as the library expects at scale.
+    import tempfile
+
+    src = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="partitioned-")
+    for name in ("trans_log", "lane_log", "stock_counts"):
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        writer = df.write.partitionBy("trans_date") if name.endswith("_log") else df.write
+        writer.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (batch.product_quarter_summary, batch.archive_reconcile, batch.inventory_on_hand):
+        filters = [
+            line for line in _plan(job(spark, folder)).splitlines() if "PartitionFilters" in line
+        ]
+        assert any("trans_date" in f and "Subquery" in f for f in filters), job.__name__
