@@ -3,30 +3,23 @@
 Jobs that publish results (exports, snapshots, stream sinks and their
 progress) write to a caller-given folder. When none is given they take a new
 folder under the session's checkpoint folder (``spark.checkpoint.dir``), which
-on a cluster is shared storage that survives the loss of an executor. Only a
-single-machine (``local``) session without one gets a temporary folder.
+on a cluster is shared storage that survives the loss of an executor. A session
+without one uses a folder in its warehouse, which is shared in the same way.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be set to shared storage."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session with no checkpoint folder: make one for this run.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwright-"))
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder; where it is unset, one in the warehouse is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a shared folder, or pass an output folder explicitly"
-        )
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
