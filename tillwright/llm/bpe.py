@@ -13,7 +13,7 @@ import base64
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import regex
@@ -155,6 +155,19 @@ class BytePairs:
             width >>= 1
 
 
+def shared_pairs(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[], BytePairs]:
+    """A function that gives a task its encoder; a Python worker makes it once and keeps it for its later tasks."""
+    vocabulary, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
+
+    def pairs() -> BytePairs:
+        if name not in _encoders:
+            _encoders.clear()
+            _encoders[name] = BytePairs(vocabulary.value)
+        return _encoders[name]
+
+    return pairs
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of each whole text and the text decoded from them again.
 
@@ -162,13 +175,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     integers) and `decoded` (UTF-8 bytes). Null and empty texts have no tokens. Control
     strings in a text are ordinary text. Other columns are ignored.
     """
-    vocabulary, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    encoder = shared_pairs(docs.sparkSession, ranks)
 
     def rows(keys: list, texts: list) -> Iterable[tuple]:
-        if name not in _encoders:  # a Python worker makes it once and keeps it for its later tasks
-            _encoders.clear()
-            _encoders[name] = BytePairs(vocabulary.value)
-        pairs = _encoders[name]
+        pairs = encoder()
         for key, ids in zip(keys, pairs.encode_all(texts), strict=True):
             yield key, len(ids) // 4, ids, pairs.decode(ids)
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwright.plans.storage import new_folder
 
@@ -13,6 +15,10 @@ from tillwright.plans.storage import new_folder
 _ROWS = 1000
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_columns(
     df: DataFrame, columns: Sequence[str], rows: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -20,10 +26,7 @@ def map_columns(
 
     `rows` gets one Python list per column and yields tuples in the order of `schema`.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(k, _ROWS) for whole in batches for k in range(0, whole.num_rows, _ROWS)):
