@@ -3,11 +3,13 @@
 Each line of a text, and each block of lines between empty ones, is compared with the notices
 by the Dice coefficient of their word pairs: twice the shared pairs over all pairs. The
 numbers of pairs alone tell which notices can reach the wanted likeness; only these are
-compared. Everything is made of Spark's own functions.
+compared, and only where the text has a word that the notice can't do without. Everything is made of Spark's own functions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,10 @@ NOTICES = {
 }
 
 
+#: Words that say little about a text; they come last when words are chosen to search for.
+COMMON = {"a", "an", "and", "any", "are", "as", "by", "for", "in", "is", "of", "or", "that", "the", "this", "to", "under", "with"}
+
+
 def word_pairs(text: Column) -> Column:
     """Hashes of the distinct pairs of neighbouring words; case and punctuation don't count."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -58,6 +64,23 @@ def word_pairs(text: Column) -> Column:
     return F.array_distinct(F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
 
 
+def telling_words(notice: str, likeness: float) -> set[str]:
+    """Words of which every text that is alike enough has at least one.
+
+    Such a text shares at least likeness / (2 - likeness) of the notice's pairs. Words are taken,
+    long ones first and common ones last, until the pairs without any of them are fewer.
+    """
+    words = re.findall(r"[^\W_]+", notice.lower())
+    pairs = set(zip(words, words[1:], strict=False))
+    taken, left = set(), pairs
+    for word in sorted(set(words), key=lambda w: (w in COMMON, -len(w), w)):
+        if not left or len(left) < likeness / (2 - likeness) * len(pairs):
+            break
+        taken.add(word)
+        left = {pair for pair in left if word not in pair}
+    return taken
+
+
 def license_notices(
     docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id", text_col: str = "text", likeness: float = 0.8
 ) -> DataFrame:
@@ -72,6 +95,8 @@ def license_notices(
     templates = F.array(*(F.struct(F.lit(r.license).alias("license"), F.lit(r.pairs).alias("pairs"), F.lit(len(r.pairs)).alias("n")) for r in made))
     least, most = likeness / (2 - likeness), (2 - likeness) / likeness
     passages = F.concat(F.split(text_col, "\n"), F.filter(F.split(text_col, r"\n\s*\n"), lambda p: p.contains("\n")))
+    words = sorted({word for _, text in known for word in telling_words(text, likeness)})
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"
     n = F.size("pairs")
     scored = F.transform(
         F.filter(templates, lambda t: (n >= least * t.n) & (n <= most * t.n)),
@@ -79,7 +104,9 @@ def license_notices(
     )
     sizes = [len(r.pairs) for r in made]
     return (
-        docs.select(id_col, F.explode(passages).alias("passage"))
+        docs.filter(F.lower(text_col).rlike(telling))
+        .select(id_col, F.explode(passages).alias("passage"))
+        .filter(F.lower("passage").rlike(telling))
         .select(id_col, word_pairs(F.col("passage")).alias("pairs"))
         .filter(n.between(least * min(sizes), most * max(sizes)))
         .select(id_col, F.array_max(scored).alias("best"))
