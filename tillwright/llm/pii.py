@@ -190,9 +190,11 @@ def fit_skip_chain(texts: Iterable[str], steps: int = 300, hidden: float = 0.5,
 
 
 def fit_personal_data_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> SkipChain:
-    """Learn from `sample` texts that hold a digit or an @, taken by a hash of their ids."""
-    marked = docs.filter(F.col(text_col).rlike("[0-9@]"))
-    return fit_skip_chain(r[0] for r in marked.orderBy(F.xxhash64(id_col)).limit(sample).select(text_col).collect())
+    """Learn from about `sample` texts that hold a digit or an @, chosen by a hash of their ids."""
+    marked = docs.select(id_col, text_col).filter(F.col(text_col).rlike("[0-9@]"))
+    share = sample / max(1, marked.count())
+    chosen = marked.filter(F.xxhash64(id_col).bitwiseAND(F.lit(0xFFFFFF)) < F.lit(share * (1 << 24)))
+    return fit_skip_chain(r[0] for r in chosen.orderBy(id_col).limit(2 * sample).select(text_col).collect())
 
 
 _SPANS = "array<struct<kind: string, start: int, stop: int>>"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.stages import map_columns
 from tillwright.llm.words import MARKS, hash_spans, spans, utf8
 
-#: Features in fewer texts of the training sample, or in over a tenth of them, don't count.
+#: Features in fewer texts of the training sample, or in over a third of them, don't count.
 _SEEN = 8
 
 
@@ -104,7 +104,7 @@ class Chain:
 def fit_chain(texts: list[str], labels: np.ndarray, categories: list[str], folds: int = 3) -> Chain:
     """Fit the chain; `labels` has a column of 0 and 1 for each category."""
     hashes, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(word_features, texts)]), return_counts=True)
-    vocabulary = hashes[(seen >= _SEEN) & (seen <= len(texts) / 10)] if len(texts) > 10 * _SEEN else hashes
+    vocabulary = hashes[(seen >= _SEEN) & (seen <= len(texts) / 3)] if len(texts) > 10 * _SEEN else hashes
     own = [known_features(text, vocabulary) for text in texts]
     fold = np.arange(len(texts)) % folds
 
