@@ -160,5 +160,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     chain = fit_toxicity(docs, labels, {"low_quality": "quality = 0", "toxic": "toxic = 1"})
     return score_toxicity(docs, chain).select(
-        "doc_id", (F.col("toxic") >= 0.4).alias("toxic"), F.col("toxic").alias("toxic_score"), F.col("low_quality").alias("low_quality_score")
+        "doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("toxic_score"), F.col("low_quality").alias("low_quality_score")
     )
