@@ -23,7 +23,7 @@ def test_outside_upc_examples(spark):
         "12.50DP105": "12.50DP105",
         "": "",
         "0000000000000": "",
-        "00000012345678901": "123456789010",
+        "00000012345678901": "123456789012",
         "123456": "1234565",
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "c string")

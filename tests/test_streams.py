@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests.compare import rows_of
@@ -12,7 +13,7 @@ from tillwright.operators import devices, intraday, inventory
 from tillwright.streaming.archive import archive_append_stream
 from tillwright.streaming.devices import device_state_stream
 from tillwright.streaming.intraday import intraday_sales_stream
-from tillwright.streaming.inventory import deliver, inventory_update_stream
+from tillwright.streaming.inventory import deliver, deliver_once, inventory_update_stream
 
 
 def _split(src_file, name, parts, sentinel=None):
@@ -86,6 +87,36 @@ def test_inventory_stream_restart(spark, data_root):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_inventory_stream_keeps_lanes_that_arrive_late(spark, data_root):
+    src = os.path.join(data_root, "sf0.001", "lane_log.parquet")
+    table = pq.read_table(src)
+    root, out, _, _ = _split(src, "lane_log", 1)
+    path = tempfile.mkdtemp(prefix="inventory-")
+    for n, lane in enumerate(sorted(set(table.column("register_no").to_pylist()), reverse=True)):
+        _write(out, n, table.filter(pc.equal(table.column("register_no"), lane)))
+        inventory_update_stream(spark, root, path=path, max_files=1)
+    _write(out, 99, _sentinel_row(table, "datetime", {"store_id": -1, "register_no": -1, "emp_no": -1,
+                                                      "trans_no": -1, "trans_type": "T", "trans_status": ""}))
+    got = inventory_update_stream(spark, root, path=path, max_files=1)
+    want = inventory.inventory_deltas(spark.read.parquet(src))
+    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
+def test_a_replayed_batch_goes_to_the_sink_that_took_it(spark, tmp_path):
+    sent = []
+
+    def broken(rows, number):
+        raise OSError("sink down")
+
+    def sink(name):
+        return lambda rows, number: sent.append((name, number))
+
+    assert deliver_once(spark.range(3), 4, broken, sink("backup"), str(tmp_path)) == "backup"
+    assert deliver_once(spark.range(3), 4, sink("primary"), sink("backup"), str(tmp_path)) == "backup"
+    assert deliver_once(spark.range(3), 5, sink("primary"), sink("backup"), str(tmp_path)) == "primary"
+    assert sent == [("backup", 4), ("backup", 4), ("primary", 5)]
+
+
 def test_device_stream_restart(spark, data_root):
     # A few frames of the log were written weeks late; the allowed delay covers them,
     # so every frame is held until event time passes it and then applied in order.

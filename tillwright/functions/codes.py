@@ -68,12 +68,11 @@ def with_outside_upc(
     c = F.col(source)
     short_len = len(str(rules.short_code_max))
     # Step 1: digits flag, 13-character form, value without leading zeros.
-    # lpad truncates a longer code to its first 13 characters, which are the
-    # ones weighted; the appended digit still follows the whole code.
+    # lpad would truncate a longer code, so only a shorter one is padded.
     staged = df.withColumns(
         {
             "_upc_digits": F.coalesce(all_digits(c), F.lit(False)),
-            "_upc_13": F.lpad(c, 13, "0"),
+            "_upc_13": F.when(F.length(c) < 13, F.lpad(c, 13, "0")).otherwise(c),
             "_upc_value": strip_zeros(c),
         }
     )
@@ -82,12 +81,22 @@ def with_outside_upc(
         (F.ascii(F.substring("_upc_13", i + 1, 1)) - 48) * int(w)
         for i, w in enumerate(_CHECK_WEIGHTS)
     )
+    # The digits of a longer code are weighed to its end.
+    more = F.aggregate(
+        F.split(F.substr("_upc_13", F.lit(14)), ""),
+        F.struct(F.lit(0).alias("total"), F.lit(1).alias("weight")),
+        lambda s, d: F.struct(
+            (s.total + F.coalesce(d.try_cast("int"), F.lit(0)) * s.weight).alias("total"), (4 - s.weight).alias("weight")
+        ),
+        lambda s: s.total,
+    )
+    weighted += F.when(F.length("_upc_13") > 13, more).otherwise(0)
     no_check = c.startswith("9" * 9) | (F.length("_upc_value") <= short_len)
     staged = staged.withColumn(
         "_upc_checked",
         F.when(~F.col("_upc_digits") | no_check, c).otherwise(
             F.concat(
-                F.when(F.length(c) < 13, F.col("_upc_13")).otherwise(c),
+                F.col("_upc_13"),
                 F.pmod(F.lit(10) - F.pmod(weighted, F.lit(10)), F.lit(10)).cast("string"),
             )
         ),

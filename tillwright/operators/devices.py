@@ -34,14 +34,14 @@ _STATUS_EVENTS = (
 
 
 def _digits_after(frame: Column, start: int) -> Column:
-    rest = F.substring(frame, start, 1 << 20)
+    rest = F.substr(frame, F.lit(start))
     return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("int"))
 
 
 def device_events(frames: DataFrame) -> DataFrame:
     """One decoded event per non-null frame, repeats included."""
     f = F.col("frame")
-    barcode = F.substring(f, 5, 1 << 20)
+    barcode = F.substr(f, F.lit(5))
     req_weight = _digits_after(f, 4)
     mon_weight = _digits_after(f, 5)
 
@@ -310,7 +310,7 @@ def weight_changes(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> Data
 
 
 def _is_scan() -> Column:
-    return F.col("frame").startswith("S08") & F.substring("frame", 5, 1 << 20).rlike("[0-9]")
+    return F.col("frame").startswith("S08") & F.substr("frame", F.lit(5)).rlike("[0-9]")
 
 
 def device_state(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:

@@ -93,8 +93,11 @@ def latest_per_key(updates: DataFrame, key: list[str], cols: list[str]) -> DataF
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def sink_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Union of the batch folders that exist among ``paths`` (written by :func:`folder_sink`)."""
+def sink_batches(spark: SparkSession, paths: list[str], schema: str | None = None) -> DataFrame:
+    """Union of the batch folders that exist among ``paths`` (written by :func:`folder_sink`).
+
+    Where none exists, the result is an empty table of the given ``schema``.
+    """
     from pyspark.errors import AnalysisException
 
     frames = []
@@ -103,6 +106,8 @@ def sink_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
             frames.append(spark.read.parquet(p))
         except AnalysisException:
             continue
+    if not frames and schema:
+        return spark.createDataFrame([], schema)
     if not frames:
         raise FileNotFoundError(f"no delivered batches under {paths}")
     out = frames[0]

@@ -1,17 +1,19 @@
 """Inventory deltas streamed once per finished transaction, with a backup sink.
 
-The log has no close event, so a transaction is finished after ``gap`` of
-event time with no new rows (a session window per transaction). Each emitted
-basket is netted per item code and delivered: to the primary sink, or to the
-backup only when the primary fails or is unset. When both fail the batch
-fails and is replayed from saved progress. Empty batches send nothing.
+The log has no close event, so a transaction is finished once the newest row of the whole
+stream is ``gap`` later than the transaction's own. Lines of open transactions wait in a small
+table beside the stream's progress. Rows that arrive later, whatever their age, go out as a
+further piece, so the deltas add up in any order of files. Each batch is netted per item code
+and delivered: to the primary sink, or to the backup only when the primary fails or is unset.
+When both fail the batch fails and is replayed from saved progress. Empty batches send nothing.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.codes import is_stock, strip_zeros
@@ -19,37 +21,19 @@ from tillwright.functions.screens import keep
 from tillwright.operators.inventory import TXN_KEY
 from tillwright.plans.storage import new_folder
 from tillwright.rules import DEFAULT_RULES, StoreRules
-from tillwright.streaming.common import (
-    event_time, folder_sink, keep_with_clock, read_stream, run_available, sink_batches,
-)
+from tillwright.streaming.common import folder_sink, read_stream, run_available, sink_batches
 
 Sink = Callable[[DataFrame, int], None]
+DELTAS = (
+    "store_id int, register_no int, trans_date date, emp_no int, trans_no bigint, code string, "
+    "quantity decimal(22,3), description string"
+)
 
 
-def stream_baskets(lines: DataFrame, gap: str = "5 minutes", delay: str | None = None,
-                   rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Finished baskets: per transaction and session, its stock lines (append mode).
-
-    A basket is bounded by what one cashier scans, so collecting its lines is safe.
-    """
-    timed = lines.withColumn("event_time", event_time(F.col("datetime"))).withWatermark(
-        "event_time", delay or gap
-    )
-    stock = keep_with_clock(timed, "event_time", keep("inventory", rules) & is_stock(rules))
-    return stock.groupBy(*TXN_KEY, F.session_window("event_time", gap).alias("session")).agg(
-        F.collect_list(
-            F.struct(strip_zeros(F.col("upc")).alias("code"), "quantity", "description")
-        ).alias("lines")
-    )
-
-
-def net_per_code(baskets: DataFrame) -> DataFrame:
-    """One delta row per transaction and code of a batch of finished baskets."""
-    lines = baskets.select(*TXN_KEY, F.col("session.end").alias("closed_at"), F.inline("lines"))
-    return lines.groupBy(*TXN_KEY, "closed_at", "code").agg(
-        F.sum("quantity").cast("decimal(22,3)").alias("quantity"),
-        F.min("description").alias("description"),
-    )
+def split_finished(lines: DataFrame, clock: Column, gap: str) -> DataFrame:
+    """Stock lines with ``finished``: whether their transaction ended ``gap`` before the clock."""
+    ended = F.max("datetime") + F.expr(f"INTERVAL {gap}") < clock
+    return lines.join(lines.groupBy(*TXN_KEY).agg(ended.alias("finished")), TXN_KEY)
 
 
 def deliver(batch: DataFrame, batch_id: int, primary: Sink | None, backup: Sink | None) -> str | None:
@@ -77,55 +61,90 @@ def inventory_update_stream(
     spark: SparkSession,
     source: str,
     gap: str = "5 minutes",
-    delay: str | None = None,
     path: str | None = None,
     primary: Sink | None = None,
     backup: Sink | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Stream lane_log's inventory deltas to the sinks; return what they received, netted.
-
-    Without explicit sinks, the primary and backup are batch folders under
-    ``path``. The returned rows sum every delivered delta per transaction and code.
-    """
+    """Stream lane_log's inventory deltas to the sinks; see :func:`deliver_inventory`."""
     lines = read_stream(spark, source, "lane_log", max_files)
-    return deliver_inventory(spark, lines, gap, delay, path, primary, backup)
+    return deliver_inventory(spark, lines, gap, path, primary, backup)
 
 
 def deliver_inventory(
     spark: SparkSession,
     lines: DataFrame,
     gap: str = "5 minutes",
-    delay: str | None = None,
     path: str | None = None,
     primary: Sink | None = None,
     backup: Sink | None = None,
+    rules: StoreRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run a lane-log stream's inventory deltas to the sinks over what is available now.
 
-    Progress is kept under ``path``, so a rerun resumes where the last one
-    stopped; returns everything the sinks received, netted per transaction and code.
+    Progress is kept under ``path``, so a rerun resumes where the last one stopped. Without any
+    sink given, primary and backup are folders under ``path``, and the result is what they
+    received, summed per transaction and code; a caller's own sinks leave it empty. A sink may
+    get a batch again after a stop, with the same batch id, and must take it once.
     """
     path = path or new_folder(spark, "inventory")
-    primary = primary if primary is not None else folder_sink(f"{path}/primary")
-    backup = backup if backup is not None else folder_sink(f"{path}/backup")
-
-    def send(baskets: DataFrame, batch_id: int) -> None:
-        deltas = net_per_code(baskets).persist()
+    if primary is None and backup is None:
+        primary, backup = folder_sink(f"{path}/primary"), folder_sink(f"{path}/backup")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before, now = (f"{path}/open/batch_id={n}" for n in (batch_id - 1, batch_id))
+        stock = batch.filter(keep("inventory", rules) & is_stock(rules)).select(
+            *TXN_KEY, "datetime", strip_zeros(F.col("upc")).alias("code"), "quantity", "description"
+        )
+        clock = batch.agg(F.max("datetime").alias("clock"))
+        if batch_id:
+            stock = stock.unionByName(session.read.parquet(f"{before}/lines").drop("finished"))
+            clock = clock.union(session.read.parquet(f"{before}/clock")).agg(F.max("clock").alias("clock"))
+        clock.write.mode("overwrite").parquet(f"{now}/clock")
+        split = split_finished(stock, session.read.parquet(f"{now}/clock").scalar(), gap).persist()
         try:
-            deliver(deltas, batch_id, primary, backup)
+            split.filter("not finished").write.mode("overwrite").parquet(f"{now}/lines")
+            deliver_once(net_per_code(split.filter("finished")), batch_id, primary, backup, f"{path}/sent")
         finally:
-            deltas.unpersist()
+            split.unpersist()
 
-    baskets = stream_baskets(lines, gap, delay)
-    run_available(baskets.writeStream.outputMode("append").foreachBatch(send), f"{path}/progress")
+    run_available(lines.writeStream.foreachBatch(send), f"{path}/progress")
     return delivered(spark, path)
 
 
+def deliver_once(batch: DataFrame, batch_id: int, primary: Sink | None, backup: Sink | None, path: str) -> str | None:
+    """Deliver a batch; a replay goes to the sink that was tried last, which may have taken it.
+
+    The name of each sink is written under ``path`` before the sink gets the batch.
+    """
+    spark, note = batch.sparkSession, f"{path}/batch_id={batch_id}"
+
+    def noted(name: str, sink: Sink | None) -> Sink | None:
+        def send(rows: DataFrame, number: int) -> None:
+            spark.createDataFrame([(name,)], "sink string").write.mode("overwrite").parquet(note)
+            sink(rows, number)
+
+        return sink and send
+
+    try:
+        tried = spark.read.parquet(note).first()["sink"]
+    except AnalysisException:  # the batch is new
+        tried = None
+    if tried == "backup" and backup is not None:
+        return deliver(batch, batch_id, None, noted("backup", backup))
+    return deliver(batch, batch_id, noted("primary", primary), noted("backup", backup))
+
+
 def delivered(spark: SparkSession, path: str) -> DataFrame:
     """Everything the folder sinks under ``path`` received, summed per transaction and code."""
-    parts = sink_batches(spark, [f"{path}/primary", f"{path}/backup"])
-    return parts.groupBy(*TXN_KEY, "code").agg(
+    parts = sink_batches(spark, [f"{path}/primary", f"{path}/backup"], DELTAS)
+    return net_per_code(parts)
+
+
+def net_per_code(lines: DataFrame) -> DataFrame:
+    """One delta row per transaction and code."""
+    return lines.groupBy(*TXN_KEY, "code").agg(
         F.sum("quantity").cast("decimal(22,3)").alias("quantity"),
         F.min("description").alias("description"),
     )
