@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwright.llm import archives, bpe, chat, decontaminate, language, licenses, neardup, pii, quality, toxicity
+from tillwright.llm.words import folded_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, class_id string"
 
@@ -47,6 +48,20 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert classes.select("class_id").distinct().collect() == [(0,)]
 
 
+def test_versions_that_only_their_original_links_are_one_class(spark):
+    base, rng = prose(5, 400), np.random.default_rng(5)
+    texts = [" ".join(base)]
+    for k in range(1, 80):
+        changed = set(rng.choice(400, 48, replace=False).tolist())
+        texts.append(" ".join(f"v{k}x{j}" if j in changed else word for j, word in enumerate(base)))
+    sketches = [neardup.order_sketches(folded_words(text), 20) for text in texts]
+    met = {k for k, own in enumerate(sketches) if np.isin(own, sketches[0]).any()}
+    assert len(met) > 60
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in neardup.near_duplicates(table).collect()}
+    assert {classes[k] for k in met} == {0}
+
+
 def test_quality_limits_follow_the_group(spark, docs, none):
     plain = [(k, " ".join(prose(k, 60)), "en", "a") for k in range(60)]
     marked = [(100 + k, " ".join(w + "#" for w in prose(k, 60)), "fr", "b") for k in range(60)]
