@@ -101,6 +101,14 @@ def test_sketches_depend_on_order():
     assert 0.2 < same.mean() < 0.8  # nearly all windows are shared, but half the pairs changed order
 
 
+def test_words_end_at_any_punctuation_and_between_unspaced_characters():
+    assert folded_words("“One”—two…\u00a0three").tolist() == folded_words("one two three").tolist()
+    assert folded_words("été हिन्दी").size == 2
+    assert folded_words("今日は、良い天気。").size == 7
+    item = decontaminate.ItemSeeds.of([(1, "水的沸点是多少摄氏度")])
+    assert list(item.found_in("请问：水的沸点是多少摄氏度？谢谢")) == [(1, 1.0, 1)]
+
+
 def test_reordered_passages_are_tiled():
     items = decontaminate.ItemSeeds.of([(1, "one two three four five six seven eight nine ten eleven twelve"), (2, "too short"), (3, None)])
     assert list(items.found_in("x seven eight nine ten eleven twelve y ONE two, three four five six. z")) == [(1, 1.0, 2)]

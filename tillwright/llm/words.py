@@ -6,6 +6,8 @@ word. A hash depends only on the word's bytes: every executor computes the same.
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 
 #: Bytes that end a word when words are runs of anything but ASCII white space.
@@ -13,6 +15,17 @@ BLANKS = np.zeros(256, bool)
 BLANKS[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes that end a word when punctuation doesn't count: ASCII but letters and digits.
 MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Scripts that put no space between words: Thai, Lao, Burmese, Khmer, Tai, Japanese, Bopomofo and Chinese.
+_UNSPACED = (
+    (0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x19E0), (0x1A20, 0x1AB0), (0x3005, 0x3008), (0x3040, 0x3130),
+    (0x31A0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xA9E0, 0xAA00), (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF66, 0xFFA0),
+    (0x1B000, 0x1B170), (0x20000, 0x40000),
+)
+#: By code point: 2 for characters of these scripts, 1 for punctuation, symbols and white space beyond ASCII, else 0.
+_KINDS = np.zeros(0x110000, np.uint8)
+for _low, _high in _UNSPACED:
+    _KINDS[_low:_high] = 2
+_KINDS[[c for c in range(128, 0x20000) if unicodedata.category(chr(c))[0] in "PSZ" or chr(c).isspace()]] = 1
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.cumprod(np.full(4096, _BASE))
@@ -55,9 +68,26 @@ def utf8(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
+def _spaced(text: str) -> str:
+    """The text with spaces for punctuation beyond ASCII and around each character of the unspaced scripts."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = _KINDS[codes]
+    if not kinds.any():
+        return text
+    alone = np.flatnonzero(kinds == 2)
+    codes = np.insert(np.where(kinds == 1, np.uint32(32), codes), np.concatenate((alone, alone + 1)), 32)
+    return codes.tobytes().decode("utf-32-le")
+
+
 def folded_words(text: str | None) -> np.ndarray:
-    """Hashes of the lower-case words of a text, punctuation left out."""
-    data = utf8(text and text.lower())
+    """Hashes of the lower-case words of a text, punctuation left out.
+
+    In scripts without spaces between words each character counts as one.
+    """
+    text = text and text.lower()
+    if text and not text.isascii():
+        text = _spaced(text)
+    data = utf8(text)
     return hash_spans(data, *spans(data, MARKS))
 
 
