@@ -87,6 +87,12 @@ def test_language_is_learned_and_switches_are_seen(spark, docs, none, data_root)
     assert language.label_languages(docs, language.fit_language_model(none)).select("lang_pred").distinct().collect() == [("und",)]
 
 
+def test_unlabelled_documents_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.in_known_language(unlabelled, language.fit_language_model(unlabelled))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 4, 8, 9]
+
+
 def test_forward_backward_sums_over_all_labellings():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))

@@ -197,7 +197,12 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose text has a language, all columns unchanged; null texts and those without letters go."""
+    """The documents whose text has a language, all columns unchanged; null texts and those without letters go.
+
+    A model without labels can't tell languages, so every text with a letter stays.
+    """
+    if not model.labels:
+        return keep_rows(docs, text_col, lambda texts: [any(map(str.isalpha, text or "")) for text in texts])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return keep_rows(docs, text_col, lambda texts: [label != UNKNOWN for label, _ in shared.value.predict(texts)])
 
