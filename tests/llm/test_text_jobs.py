@@ -138,6 +138,16 @@ def test_notices_are_found_in_lines_and_blocks(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(1, "MIT"), (2, "MIT")]
 
 
+def test_notices_are_found_inside_other_text(spark):
+    rows = [
+        (1, "Copyright 2020 Foo. Released under the MIT License."),
+        (2, "The first part is released under the MIT License. All of the photographs that come with it are licensed under CC BY-SA 4.0, as was said."),
+        (3, "Many words stand before it, and it is released\nunder the MIT License, with many more words after it."),
+    ]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license, r.passages) for r in found.collect()) == [(1, "MIT", 1), (2, "CC-BY-SA-4.0", 1), (2, "MIT", 1), (3, "MIT", 1)]
+
+
 def test_toxic_words_of_unseen_texts(spark, none):
     # Made-up texts; "grumblefoo" stands for an insult.
     rows = [(k, " ".join(prose(k, 40) + ["grumblefoo"] * (k % 4 == 0))) for k in range(400)]
