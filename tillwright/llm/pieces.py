@@ -154,7 +154,9 @@ class PieceMerger:
             stays[at + 1] = False
             symbol, word, rank, piece = symbol[stays], word[stays], rank[stays], piece[stays]
             at -= np.arange(len(at))
-            self._renew(np.union1d(at, np.maximum(at - 1, 0)), symbol, word, rank, piece)
+            changed = np.zeros(len(symbol), bool)
+            changed[at] = changed[np.maximum(at - 1, 0)] = True
+            self._renew(np.flatnonzero(changed), symbol, word, rank, piece)
         word, symbol = (np.concatenate(part) for part in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
         return self._ids_of(word[order], symbol[order], len(words))
