@@ -21,7 +21,9 @@ from tillwright.llm.stages import arrow_schema, saved
 #: ASCII letters, in lower case, and all bytes beyond ASCII make terms; every other byte is a space.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Terms that a task counts before it hands them on.
-_COUNTED = 200_000
+_COUNTED = 500_000
+_BITS = 44
+_ONE, _LOW = 1 << _BITS, (1 << _BITS) - 1
 #: Terms that are compared at once.
 _COMPARED = 2_000
 #: Added to each count, and the scale of the shares.
@@ -33,36 +35,34 @@ def source_terms(docs: DataFrame) -> DataFrame:
 
     The columns `lang`, `source` and `text` hold no nulls.
     """
-    copies = docs.groupBy("lang", "source", "text").agg(F.count("*").alias("n"))
-    # A text has at most one entry for each source of its language.
-    once = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    named = docs.withColumn("text_key", F.unhex(F.md5("text")))
+    copies = named.groupBy("lang", "text_key", "source").agg(F.count("*").alias("n"))
+    # A text has at most one entry for each source of its language. Both sides of the join are dealt by
+    # its keys, so texts are shuffled once, and copies in one partition before that become one.
+    copies = copies.groupBy("lang", "text_key").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    once = named.groupBy("lang", "text_key").agg(F.any_value("text").alias("text")).join(copies, ["lang", "text_key"])
     schema = "lang string, source string, term string, count long, docs long"
     arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, docs_with = {}, {}
+        # Per language and source, the occurrences of each term and, in the high bits, its documents.
+        counts: dict[tuple, dict[bytes, int]] = {}
 
         def made() -> pa.RecordBatch:
-            rows = [(*group, term.decode(), n, docs_with[group][term]) for group, own in counts.items() for term, n in own.items()]
+            rows = [(*group, term.decode(), n & _LOW, n >> _BITS) for group, own in counts.items() for term, n in own.items()]
             counts.clear()
-            docs_with.clear()
-            columns = zip(*rows, strict=True) if rows else [()] * 5
+            columns = zip(*rows, strict=True) if rows else [()] * len(arrow)
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, arrow, strict=True)], schema=arrow)
 
-        held = 0
         for batch in batches:
             for lang, text, sources in zip(*(batch.column(c) for c in ("lang", "text", "copies")), strict=True):
                 found = Counter(text.as_py().encode().translate(_TERM_BYTES).split())
                 for source in sources.as_py():
-                    group, n = (lang.as_py(), source["source"]), source["n"]
-                    total, seen = counts.setdefault(group, Counter()), docs_with.setdefault(group, Counter())
-                    held -= len(total)
-                    total.update(found if n == 1 else {term: n * times for term, times in found.items()})
-                    seen.update(found.keys() if n == 1 else dict.fromkeys(found, n))
-                    held += len(total)
-                if held > _COUNTED:
+                    own, n = counts.setdefault((lang.as_py(), source["source"]), {}), source["n"]
+                    for term, times in found.items():
+                        own[term] = own.get(term, 0) + n * (times + _ONE)
+                if sum(map(len, counts.values())) > _COUNTED:
                     yield made()
-                    held = 0
         yield made()
 
     return once.select("lang", "text", "copies").mapInArrow(run, schema).groupBy("lang", "source", "term").agg(
