@@ -24,8 +24,8 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha(
 _COUNTED = 500_000
 _BITS = 44
 _ONE, _LOW = 1 << _BITS, (1 << _BITS) - 1
-#: Terms that are compared at once.
-_COMPARED = 2_000
+#: Terms that a task compares, on average over the languages, and those that it compares at once.
+_DEALT, _COMPARED = 20_000, 2_000
 #: Added to each count, and the scale of the shares.
 SMOOTHING, SCALE = 5, 1_000_000_000
 
@@ -119,7 +119,7 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
         "lang", "source", "term", _share(F.col("count")).alias("share"), "kept", "lang_count", F.col("lang_total").alias("total"),
     ), "shares")
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + kept.count() // _DEALT
     dealt = shares.select("lang", "source", "term", "share", F.pmod(F.xxhash64("term"), F.lit(parts)).alias("part"))
     beside = groups.filter("kept > 0").select("lang", "source", "absent", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
     excess = dealt.groupBy("lang", "part").cogroup(beside.groupBy("lang", "part")).applyInPandas(
