@@ -117,25 +117,39 @@ def test_a_replayed_batch_goes_to_the_sink_that_took_it(spark, tmp_path):
     assert sent == [("backup", 4), ("backup", 4), ("primary", 5)]
 
 
-def test_device_stream_restart(spark, data_root):
-    # A few frames of the log were written weeks late; the allowed delay covers them,
-    # so every frame is held until event time passes it and then applied in order.
+def test_device_stream_takes_files_in_any_order(spark, data_root):
+    # The last days come first, then each device by itself, one file per batch and restart.
     src = os.path.join(data_root, "sf0.001", "device_frames.parquet")
     table = pq.read_table(src)
-    root, out, chunks, _ = _split(src, "device_frames", 2)
-    chunks = chunks[::-1]
-    sentinel = _sentinel_row(table, "ts", {"device_id": -1, "seq": 0})
-    sentinel = sentinel.set_column(1, "ts", pa.array([sentinel.column("ts")[0].as_py() + dt.timedelta(days=200)], table.schema.field("ts").type))
+    root, out, chunks, _ = _split(src, "device_frames", 3)
     path = tempfile.mkdtemp(prefix="devices-")
-    _write(out, 0, chunks[0])
-    device_state_stream(spark, root, delay="120 days", path=path, max_files=1)
-    _write(out, 1, chunks[1])
-    _write(out, 2, sentinel)
-    got = device_state_stream(spark, root, delay="120 days", path=path, max_files=1)
+    ids = sorted(set(table.column("device_id").to_pylist()))
+    odd = pc.is_in(chunks[1].column("device_id"), pa.array(ids[::2], table.schema.field("device_id").type))
+    for i, part in enumerate([chunks[0], chunks[1].filter(odd), chunks[1].filter(pc.invert(odd)), chunks[2]]):
+        _write(out, i, part)
+        device_state_stream(spark, root, path=path, max_files=1)
+    _write(out, 9, _sentinel_row(table, "ts", {"device_id": -1, "seq": 0}))
+    got = device_state_stream(spark, root, path=path, max_files=1)
     want = devices.device_state(spark.read.parquet(src))
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_a_late_frame_changes_the_days_after_it(spark, tmp_path):
+    # Made-up frames: a device goes quiet before midnight in READY; a late frame puts it in STARTUP.
+    def at(day, h, m, s):
+        return dt.datetime(2026, 1, day, h, m, s)
+
+    rows = [(1, at(5, 23, 59, 50), 1, "S143"), (1, at(6, 0, 0, 0), 3, "S143"), (1, at(7, 0, 0, 0), 4, "S1440123"), (2, at(9, 0, 0, 0), 1, "S1")]
+    late = [(1, at(5, 23, 59, 55), 2, "S140"), (2, at(9, 0, 0, 20), 2, "S1")]
+    folder = tmp_path / "device_frames.parquet"
+    for part in (rows, late):
+        frames = spark.createDataFrame(part, "device_id int, ts timestamp_ntz, seq bigint, frame string")
+        frames.coalesce(1).write.mode("append").parquet(str(folder))
+        got = device_state_stream(spark, str(tmp_path), path=str(tmp_path / "state"))
+        held = spark.read.parquet(str(folder)).filter("ts < timestamp_ntz'2026-01-09 00:00:10'" if part is late else "device_id = 1")
+        assert rows_of(got.collect()) == rows_of(devices.device_state(held).collect())
+
+
 def test_deliver_falls_back_and_fails_when_both_fail(spark):
     batch = spark.range(3)
     sent = []

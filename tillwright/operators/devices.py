@@ -140,7 +140,21 @@ def _modes(seg_mode: Column, gap: Column, order: Window, rules: StoreRules):
     return flags, at_setter, mode_after
 
 
-def _slice_states(local: DataFrame, rules: StoreRules) -> DataFrame:
+def slice_summary(local: DataFrame) -> DataFrame:
+    """One row per device-day slice with all that later slices need to know of it."""
+    return local.groupBy("device_id", "slice").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("local_after", F.struct("ts", "seq")).alias("setter"),
+        F.max(F.when(F.col("setters_before") == 0, F.col("local_gap"))).alias("gap_head"),
+        F.max_by(
+            "local_cand", F.when(F.col("local_cand").isNotNull(), F.struct("ts", "seq"))
+        ).alias("last_cand"),
+        F.bool_or("first_setter_zero").alias("first_setter_zero"),
+    )
+
+
+def entry_states(summary: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Per device-day slice: the mode, last frame time and last weight entering it.
 
     A slice that holds a mode-setting frame leaves a mode that does not depend
@@ -154,16 +168,6 @@ def _slice_states(local: DataFrame, rules: StoreRules) -> DataFrame:
     known inside the slice; only a stable zero that is the slice's first
     setter depends on the entry mode (it emits 0 unless it meets READY).
     """
-    summary = local.groupBy("device_id", "slice").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("local_after", F.struct("ts", "seq")).alias("setter"),
-        F.max(F.when(F.col("setters_before") == 0, F.col("local_gap"))).alias("gap_head"),
-        F.max_by(
-            "local_cand", F.when(F.col("local_cand").isNotNull(), F.struct("ts", "seq"))
-        ).alias("last_cand"),
-        F.bool_or("first_setter_zero").alias("first_setter_zero"),
-    )
     wd = Window.partitionBy("device_id").orderBy("slice")
     run = _running(wd)
     s = summary.withColumn("prev_last_ts", F.lag("last_ts").over(wd))
@@ -197,6 +201,12 @@ def annotate(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     device and day) carries the mode and the last frame time into the next
     slice, and a second pass over each slice applies them.
     """
+    local = slice_frames(frames, rules)
+    return with_entry_states(local, entry_states(slice_summary(local), rules), rules)
+
+
+def slice_frames(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Each distinct non-null frame with what its device-day slice alone tells of modes and weights."""
     w = slice_window()
     run = _running(w)
     # Copies of a frame share device_id, seq and so ts and slice: one shuffle by
@@ -232,7 +242,7 @@ def annotate(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
         F.when(F.col("local_gap") > _threshold(prev_after, rules), F.lit(READY)).otherwise(prev_after),
     )
     zero = F.col("frame").startswith("S143")
-    local = local.withColumn("local_met", local_met).withColumns(
+    return local.withColumn("local_met", local_met).withColumns(
         {
             "local_cand": F.coalesce(
                 _weight_value(F.col("frame")),
@@ -241,7 +251,12 @@ def annotate(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
             "first_setter_zero": zero & (F.col("setters_before") == 0),
         }
     )
-    states = _slice_states(local, rules)
+
+
+def with_entry_states(local: DataFrame, states: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Sliced frames with their modes and gaps, given the state that each slice begins with."""
+    w = slice_window()
+    run = _running(w)
     df = local.join(states, ["device_id", "slice"], "left")
     df = df.withColumn("prev_ts", F.coalesce(F.col("lag_ts"), F.col("prev_last_ts")))
     df = df.withColumn("gap", _seconds(F.col("prev_ts"), F.col("ts")))
@@ -309,7 +324,7 @@ def weight_changes(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> Data
     )
 
 
-def _is_scan() -> Column:
+def is_scan() -> Column:
     return F.col("frame").startswith("S08") & F.substr("frame", F.lit(5)).rlike("[0-9]")
 
 
@@ -326,7 +341,7 @@ def device_state(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFr
         F.max_by("value", F.when(F.col("value").isNotNull(), order)).alias("last_weight"),
         F.max("ts").alias("last_seen"),
         F.count_if("silence").alias("outages"),
-        F.count_if(_is_scan()).alias("scans"),
+        F.count_if(is_scan()).alias("scans"),
     )
     return per.select(
         "device_id", "mode", F.coalesce("last_weight", F.lit(0)).cast("int").alias("last_weight"),
@@ -345,7 +360,7 @@ def device_day_health(frames: DataFrame, rules: StoreRules = DEFAULT_RULES) -> D
     a = annotate(frames, rules)
     return a.groupBy("device_id", F.col("slice").alias("day")).agg(
         F.count(F.lit(1)).alias("frames"),
-        F.count_if(_is_scan()).alias("scans"),
+        F.count_if(is_scan()).alias("scans"),
         F.count_if("silence").alias("outages"),
         F.coalesce(F.sum(F.when(F.col("silence"), F.col("gap"))), F.lit(0.0)).cast("double").alias(
             "offline_seconds"

@@ -1,153 +1,74 @@
-"""Live scanner-scale state from the frame stream.
-
-Frames may arrive out of order. Each device's state holds the frames not yet
-applied; once the watermark passes them they are applied in (ts, seq) order
-by the same rules as the batch operators (modes, silences, weight emissions).
-The state per device is small: the applied summary plus the frames within the
-watermark delay. An event-time timeout wakes a device with buffered frames
-even when no new frame of its own arrives.
+"""Live scanner-scale state from the frame stream, in any order of arrival.
+
+Frames are held until the newest frame of the whole stream is ``delay`` later, then applied in
+(ts, seq) order. What a device did on a day is one row of a small table beside the stream's
+progress: the state it began with, what changed, and the state it left. A frame that arrives
+later than the delay, by seconds or weeks, rewinds its device to that day. The day is replayed
+from its kept frames, and so is each later day that now begins differently.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwright.operators.devices import READY, STARTUP, WEIGHING
+from tillwright.operators import devices
 from tillwright.plans.storage import new_folder
 from tillwright.rules import DEFAULT_RULES, StoreRules
-from tillwright.streaming.common import (
-    event_time, folder_sink, from_wall_micros, keep_with_clock, latest_per_key, read_stream,
-    run_available, wall_micros,
-)
-
-OUTPUT_SCHEMA = (
-    "device_id int, mode string, last_weight int, last_seen_us long, outages long, scans long"
-)
-STATE_SCHEMA = (
-    "mode string, last_weight int, last_us long, last_seq long, started boolean, "
-    "outages long, scans long, buf_us array<long>, buf_seq array<long>, buf_frame array<string>"
-)
-_WEIGHING_PREFIXES = ("S11", "S144", "S141", "S142", "S145")
-
-
-def _digits(text: str):
-    return int(text) if text.isdigit() else None
-
-
-class DeviceMachine:
-    """Device rules applied one frame at a time: the sequential form of what the batch windows compute."""
-
-    def __init__(self, rules: StoreRules = DEFAULT_RULES, mode=STARTUP, last_weight=0,
-                 last_us=None, last_seq=None, outages=0, scans=0):
-        self.rules = rules
-        self.mode, self.last_weight = mode, last_weight
-        self.last_us, self.last_seq = last_us, last_seq
-        self.outages, self.scans = outages, scans
-
-    def apply(self, us: int, seq: int, frame: str) -> None:
-        r = self.rules
-        if self.last_us is not None:
-            gap = (us - self.last_us) / 1e6
-            limit = r.device_startup_offline_seconds if self.mode == STARTUP else r.device_offline_seconds
-            if gap > limit:
-                self.outages += 1
-                self.mode = READY
-        self.last_us, self.last_seq = us, seq
-        if frame.startswith("S08") and any(c.isdigit() for c in frame[4:]):
-            self.scans += 1
-        if frame.startswith("S140"):
-            self.mode = STARTUP
-        elif frame.startswith("S143"):
-            if self.mode != READY:
-                self.last_weight = 0
-            self.mode = READY
-        elif frame.startswith(_WEIGHING_PREFIXES):
-            weight = None
-            if frame.startswith("S144"):
-                weight = _digits(frame[4:])
-            elif frame.startswith("S11"):
-                weight = _digits(frame[3:])
-            if weight is not None:
-                self.last_weight = weight
-            self.mode = WEIGHING
-
-
-def _update(rules: StoreRules):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (device_id,) = key
-        if state.exists:
-            (mode, last_weight, last_us, last_seq, started, outages, scans,
-             buf_us, buf_seq, buf_frame) = state.get
-            buf = list(zip(buf_us or [], buf_seq or [], buf_frame or []))
-        else:
-            mode, last_weight, last_us, last_seq, started, outages, scans = (
-                STARTUP, 0, None, None, False, 0, 0)
-            buf = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                buf.extend(zip(pdf["us"].tolist(), pdf["seq"].tolist(), pdf["frame"].tolist()))
-        # One copy per seq; frames at or before the last applied one are repeats or too late.
-        seen, pending = set(), []
-        for us, seq, frame in sorted(buf, key=lambda t: (t[0], t[1])):
-            if seq in seen or (started and (us, seq) <= (last_us, last_seq)):
-                continue
-            seen.add(seq)
-            pending.append((us, seq, frame))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        machine = DeviceMachine(rules, mode, last_weight, last_us if started else None,
-                                last_seq, outages, scans)
-        ready = [p for p in pending if p[0] <= watermark_us]
-        rest = [p for p in pending if p[0] > watermark_us]
-        for us, seq, frame in ready:
-            machine.apply(us, seq, frame)
-        started = started or bool(ready)
-        state.update((
-            machine.mode, machine.last_weight, machine.last_us, machine.last_seq, started,
-            machine.outages, machine.scans,
-            [p[0] for p in rest], [p[1] for p in rest], [p[2] for p in rest],
-        ))
-        if rest:
-            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
-        if ready:
-            yield pd.DataFrame({
-                "device_id": [device_id], "mode": [machine.mode],
-                "last_weight": [machine.last_weight], "last_seen_us": [machine.last_us],
-                "outages": [machine.outages], "scans": [machine.scans],
-            })
-
-    return update
-
-
-def _ship_by_value() -> None:
-    """Send the device rules to Python workers with the function itself, so executors
-    need not have this package installed."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    from tillwright import rules as rules_module
-
-    for module in (sys.modules[__name__], rules_module):
-        cloudpickle.register_pickle_by_value(module)
-
-
-def stream_device_state(frames: DataFrame, delay: str = "10 seconds",
-                        rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Per-device state updates (update mode) from a frame stream."""
-    _ship_by_value()
-    timed = frames.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", delay)
-    live = keep_with_clock(timed, "event_time", F.col("frame").isNotNull())
-    return live.select(
-        "device_id", "event_time", wall_micros(F.col("ts")).alias("us"), "seq", "frame"
-    ).groupBy(
-        "device_id"
-    ).applyInPandasWithState(
-        _update(rules), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+from tillwright.streaming.common import read_stream, run_available
+
+SLICE = ["device_id", "slice"]
+_ENTRY = ["prev_last_ts", "mode_in", "weight_in"]
+_RESULT = ["mode", "last_weight", "last_seen", "outages", "scans"]
+_FRAMES = "device_id int, ts timestamp_ntz, seq bigint, frame string, batch_id bigint, slice date"
+
+
+def day_results(frames: DataFrame) -> DataFrame:
+    """What each device-day slice of annotated frames comes to, alone and as the state it leaves."""
+    order = F.struct("ts", "seq")
+    return devices.with_weight_value(frames).groupBy(*SLICE).agg(
+        F.max_by("mode_after", order).alias("mode"),
+        F.coalesce(
+            F.max_by("value", F.when(F.col("value").isNotNull(), order)), F.first("weight_in")
+        ).cast("int").alias("last_weight"),
+        F.max("ts").alias("last_seen"),
+        F.count_if("silence").alias("outages"),
+        F.count_if(devices.is_scan()).alias("scans"),
+    )
+
+
+def apply_frames(
+    days: DataFrame | None, touched: DataFrame, frames: DataFrame, stored: Callable[[DataFrame, str], DataFrame],
+    rules: StoreRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The table of device-days after frames were added to the ``touched`` ones.
+
+    ``frames`` holds every frame applied so far. Only the touched days are read again, and the days
+    that now begin in another state. ``stored`` writes a step's rows and reads them back.
+    """
+    summary = devices.slice_summary(devices.slice_frames(frames.join(touched, SLICE, "left_semi"), rules))
+    if days is not None:
+        summary = days.select(*summary.columns).join(touched, SLICE, "left_anti").union(summary)
+    summary = stored(summary, "summary")
+    replayed = devices.entry_states(summary, rules)
+    if days is not None:
+        begun = days.select(*SLICE, F.struct(*_ENTRY).alias("begun")).join(touched, SLICE, "left_anti")
+        replayed = replayed.join(begun, SLICE, "left").filter(~F.struct(*_ENTRY).eqNullSafe(F.col("begun"))).drop("begun")
+    replayed = stored(replayed, "replayed")
+    local = devices.slice_frames(frames.join(replayed.select(*SLICE), SLICE, "left_semi"), rules)
+    changed = summary.join(replayed, SLICE).join(day_results(devices.with_entry_states(local, replayed, rules)), SLICE)
+    if days is None:
+        return changed
+    return days.join(replayed.select(*SLICE), SLICE, "left_anti").unionByName(changed)
+
+
+def device_states(days: DataFrame) -> DataFrame:
+    """Each device's state after its last day, with its outages and scans over all days."""
+    last = F.max_by(F.struct("mode", "last_weight", "last_seen"), "slice").alias("last")
+    return days.groupBy("device_id").agg(last, F.sum("outages").alias("outages"), F.sum("scans").alias("scans")).select(
+        "device_id", "last.mode", "last.last_weight", "last.last_seen", "outages", "scans"
     )
 
 
@@ -160,23 +81,51 @@ def device_state_stream(
 
 
 def track_devices(
-    spark: SparkSession, frames: DataFrame, delay: str = "10 seconds", path: str | None = None
+    spark: SparkSession, frames: DataFrame, delay: str = "10 seconds", path: str | None = None,
+    rules: StoreRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Apply a frame stream to the per-device state over what is available now.
 
-    Progress and state are kept under ``path``, so a rerun resumes where the
-    last one stopped; returns each device's latest state.
+    Under ``path`` are the stream's progress, the frames by batch and day, and the table of
+    device-days and the clock as each batch left them. A batch reads only what the batch before
+    it left, so a replayed batch gives the same, and a rerun resumes where the last one stopped.
+    Returns each device's state after the frames that the delay has let through.
     """
     path = path or new_folder(spark, "devices")
-    updates = stream_device_state(frames, delay)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(folder_sink(f"{path}/updates")),
-                  f"{path}/progress")
-    latest = latest_per_key(
-        spark.read.parquet(f"{path}/updates"), ["device_id"],
-        ["mode", "last_weight", "last_seen_us", "outages", "scans"],
-    )
-    return latest.select(
-        "device_id", "mode", F.col("last_weight").cast("int").alias("last_weight"),
-        from_wall_micros(F.col("last_seen_us")).alias("last_seen"),
-        F.col("outages").cast("bigint").alias("outages"), F.col("scans").cast("bigint").alias("scans"),
-    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before, now = (f"{path}/state/batch_id={n}" for n in (batch_id - 1, batch_id))
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{now}/{name}")
+            return session.read.schema(rows.schema).parquet(f"{now}/{name}")
+
+        live = batch.filter("frame is not null").withColumn("slice", F.to_date("ts"))
+        live.write.mode("overwrite").partitionBy("slice").parquet(f"{path}/frames/batch_id={batch_id}")
+        newest, days = batch.select(F.max("ts").alias("newest")), None
+        if batch_id:
+            newest = newest.union(session.read.parquet(f"{before}/clock").select("newest")).agg(F.max("newest").alias("newest"))
+            days = session.read.parquet(f"{before}/days")
+        clock = stored(newest.withColumn("applied_to", F.col("newest") - F.expr(f"INTERVAL {delay}")), "clock")
+        frames = session.read.schema(_FRAMES).parquet(f"{path}/frames").filter(
+            (F.col("batch_id") <= batch_id) & (F.col("ts") <= clock.select("applied_to").scalar())
+        )
+        # New are this batch's frames and those held back until now; the filters on both folder columns prune.
+        added = F.col("batch_id") == batch_id
+        if batch_id:
+            earlier = session.read.parquet(f"{before}/clock").select("applied_to").scalar()
+            added |= (F.col("slice") >= F.to_date(earlier)) & (F.col("ts") > earlier)
+        touched = stored(frames.filter(added).select(*SLICE).distinct(), "touched")
+        stored(apply_frames(days, touched, frames, stored, rules), "days")
+
+    run_available(frames.writeStream.foreachBatch(update), f"{path}/progress")
+    return device_states(latest_days(spark, path))
+
+
+def latest_days(spark: SparkSession, path: str) -> DataFrame:
+    """The table of device-days as the last batch left it."""
+    batches = spark.read.parquet(f"{path}/state/*/clock").select(F.input_file_name().alias("file")).distinct()
+    number = F.regexp_extract("file", r"/batch_id=(\d+)/clock", 1).cast("long")
+    last = batches.agg(F.max(number)).first()[0]
+    return spark.read.parquet(f"{path}/state/batch_id={last}/days")
