@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import basket, log
 from tillwright.functions.codes import with_outside_upc
 from tillwright.functions.text import fold_ascii
-from tillwright.operators import close, devices, reconcile, sales
+from tillwright.operators import close, devices, inventory, reconcile, sales
 from tillwright.sources import feeds
 
 
@@ -148,3 +148,33 @@ def test_device_events_decoding(spark):
                      (4, "S11"), (5, "S145"), (6, "S1"))
     ev = [r["event"] for r in devices.device_events(frames).orderBy("seq").collect()]
     assert ev == ["scan", "unknown", "scanner_status", "scale_status", "unknown", "under_zero", "unknown"]
+
+
+def test_stock_on_hand_splits_the_day_of_the_count(spark):
+    def at(day, hour, minute=0):
+        return dt.datetime(2026, 3, day, hour, minute)
+
+    counts = spark.createDataFrame(
+        [(1, "A", at(5, 12), Decimal(10), 1), (1, "A", at(5, 12), Decimal(8), 1), (1, "A", at(1, 9), Decimal(99), 1), (1, "B", at(6, 0, 5), Decimal(5), 1), (1, "C", at(7, 8), Decimal(1), None)],
+        "store_id int, upc string, counted_at timestamp_ntz, on_hand decimal(12,3), counted_by int",
+    )
+    sold = log(
+        spark,
+        dict(upc="A", datetime=at(4, 20), quantity=1),  # before the count
+        dict(upc="A", datetime=at(5, 12), quantity=2),  # in the same second
+        dict(upc="A", datetime=at(5, 12, 1), quantity=3),
+        dict(upc="A", datetime=at(6, 9), quantity=-1),  # a return
+        dict(upc="A", datetime=at(6, 9), quantity=4, trans_status="X"),
+        dict(upc="B", datetime=at(6, 0, 10), trans_date=dt.date(2026, 3, 5), quantity=2),  # after midnight, booked to the day before
+        dict(upc="C", datetime=at(9, 9), quantity=None),
+    )
+    got = {r.upc: (r.counted, r.sold_since, r.on_hand) for r in inventory.inventory_on_hand(counts, sold).collect()}
+    assert got == {"A": (10, 2, 8), "B": (5, 2, 3), "C": (1, 0, 1)}
+
+
+def test_feed_prices_and_codes(spark):
+    # Made-up feed documents, one of them torn.
+    rows = '["01", "2.50"], ["02", 3], ["03", 1e1], ["04", "1e1"], ["05", "call"], ["06", " 7 "], ["x", 1], [null, 1], [7, 1], ["08"], "no row"'
+    docs = spark.createDataFrame([(1, None, '{"keys": ["upc", "normal_price"], "data": [' + rows + "]}"), (2, None, '{"keys": ["upc"')], "doc_id long, fetched_at timestamp_ntz, body string")
+    found = {(r.doc_id, r.position): r.reason for r in feeds.rejects(docs, "product").collect()}
+    assert found == {(1, 3): "bad_price", (1, 4): "bad_price", (1, 6): "bad_code", (1, 7): "bad_code", (1, 9): "ragged", (1, 10): "ragged", (2, None): "bad_document"}

@@ -67,29 +67,37 @@ def inventory_on_hand(
 ) -> DataFrame:
     """Latest shelf count per store and item less the quantity sold since it.
 
-    No line at or before the earliest latest count can count, so the log is
-    read from that day on (a scalar subquery; on a log partitioned by
-    trans_date it prunes every older day). The join of sold lines to the
-    counts is keyed by store and item; best sellers make hot keys, which AQE's
-    skew-join handling splits, the count side having one row per key.
+    Sales become daily sums before they meet the counts; only on the day of an item's count are
+    its single lines compared with the time of the count. Lines are dealt by store, item and day,
+    so a best seller's sales lie in many tasks, and where the counts are small enough for the
+    planner to broadcast, the log shrinks to daily sums before any shuffle.
+
+    The log is read from the day before the earliest count on, as a sale after midnight may be
+    booked to the day before; on a log partitioned by trans_date that prunes every older day.
     """
     latest = counts.groupBy("store_id", "upc").agg(
         F.max(F.struct("counted_at", "on_hand")).alias("c")
     ).select("store_id", "upc", F.col("c.counted_at").alias("counted_at"),
              F.col("c.on_hand").alias("counted"))
     earliest = latest.select(F.min("counted_at")).scalar()
-    sold_rows = lines.filter(
-        (F.col("trans_date") >= F.to_date(earliest))
+    lines_sold = lines.filter(
+        (F.col("trans_date") >= F.date_sub(F.to_date(earliest), 1))
         & (F.col("datetime") > earliest)
         & screen("inventory", rules)
         & (F.col("trans_type") == rules.stock_type)
+    ).select("store_id", "upc", F.to_date("datetime").alias("day"), "datetime", "quantity")
+    counted_that_day = latest.select("store_id", "upc", F.to_date("counted_at").alias("day"), F.col("counted_at").alias("after"))
+    days = (
+        lines_sold.join(counted_that_day, ["store_id", "upc", "day"], "left")
+        .filter(F.col("after").isNull() | (F.col("datetime") > F.col("after")))
+        .groupBy("store_id", "upc", "day").agg(F.sum("quantity").alias("sold"))
     )
+    # What is left of the day of the count came after it.
     sold = (
-        sold_rows.select("store_id", "upc", "datetime", "quantity")
-        .join(latest.select("store_id", "upc", "counted_at"), ["store_id", "upc"])
-        .filter(F.col("datetime") > F.col("counted_at"))
+        days.join(latest.select("store_id", "upc", "counted_at"), ["store_id", "upc"])
+        .filter(F.col("day") >= F.to_date("counted_at"))
         .groupBy("store_id", "upc")
-        .agg(F.sum("quantity").alias("sold"))
+        .agg(F.sum("sold").alias("sold"))
     )
     out = latest.join(sold, ["store_id", "upc"], "left")
     sold_since = F.coalesce("sold", F.lit(Decimal("0.000"))).cast("decimal(22,3)")

@@ -194,6 +194,10 @@ SELECT store_id, trans_date, item_key, min(department) AS department,
 FROM s GROUP BY store_id, trans_date, item_key
 """
 
+ALL_TIERS_ITEM_SALES_SQL = DAILY_ITEM_SALES_SQL.replace("FROM trans_log", """FROM (
+  SELECT * FROM trans_log UNION ALL BY NAME SELECT * FROM lane_log l WHERE NOT EXISTS (
+    SELECT 1 FROM trans_log a WHERE a.store_id = l.store_id AND a.register_no = l.register_no AND a.trans_date = l.trans_date))""")
+
 DAILY_TOTALS_SQL = f"""
 WITH d AS ({DAILY_ITEM_SALES_SQL}),
 r AS (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators import close, devices, intraday, inventory, masterdata, nightly, reconcile, sales
+from tillwright.operators import close, devices, intraday, inventory, masterdata, merge, nightly, reconcile, sales
 from tillwright.sources import feeds
 from tillwright.sources.tables import Tables
 
@@ -31,6 +31,12 @@ def daily_item_sales(spark: SparkSession, source: str) -> DataFrame:
     return sales.daily_item_sales(Tables(spark, source).trans_log)
 
 
+def all_tiers_item_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Daily item sales over the office archive and the lane-days that it has not received yet."""
+    t = Tables(spark, source)
+    return sales.daily_item_sales(merge.all_lines(t.trans_log, t.lane_log))
+
+
 def daily_totals(spark: SparkSession, source: str) -> DataFrame:
     """Control totals of the daily item sales per store and day, and per store overall."""
     return sales.daily_totals(daily_item_sales(spark, source))
