@@ -57,8 +57,8 @@ def test_intraday_total_is_sum_of_buckets(spark, data_root, folder):
 def test_sync_twice_changes_nothing(spark, data_root, folder):
     t = _tables(spark, data_root, folder)
     as_of = "2026-03-31 21:00:00"
-    once = masterdata.sync_members(t.custdata, t.member_feed, as_of)
-    twice = masterdata.sync_members(once, t.member_feed, as_of)
+    once = masterdata.sync_members(t.custdata, masterdata.latest_members(t.member_feed), as_of)
+    twice = masterdata.sync_members(once, masterdata.latest_members(t.member_feed), as_of)
     assert rows_of(once.collect()) == rows_of(twice.collect())
     p_once = masterdata.sync_products(t.products, t.product_feed, as_of)
     p_twice = masterdata.sync_products(p_once, t.product_feed, as_of)

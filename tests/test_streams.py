@@ -7,13 +7,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import rows_of
 from tillwright.operators import devices, intraday, inventory
 from tillwright.streaming.archive import archive_append_stream
 from tillwright.streaming.devices import device_state_stream
 from tillwright.streaming.intraday import intraday_sales_stream
-from tillwright.streaming.inventory import deliver, deliver_once, inventory_update_stream
+from tillwright.streaming.inventory import Refused, deliver, inventory_update_stream
 
 
 def _split(src_file, name, parts, sentinel=None):
@@ -102,19 +103,48 @@ def test_inventory_stream_keeps_lanes_that_arrive_late(spark, data_root):
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
 
 
-def test_a_replayed_batch_goes_to_the_sink_that_took_it(spark, tmp_path):
-    sent = []
-
-    def broken(rows, number):
-        raise OSError("sink down")
-
-    def sink(name):
-        return lambda rows, number: sent.append((name, number))
-
-    assert deliver_once(spark.range(3), 4, broken, sink("backup"), str(tmp_path)) == "backup"
-    assert deliver_once(spark.range(3), 4, sink("primary"), sink("backup"), str(tmp_path)) == "backup"
-    assert deliver_once(spark.range(3), 5, sink("primary"), sink("backup"), str(tmp_path)) == "primary"
-    assert sent == [("backup", 4), ("backup", 4), ("primary", 5)]
+class Stopped(BaseException):
+    """The job ends while a sink is at work."""
+
+
+def test_no_batch_reaches_both_sinks(spark, tmp_path):
+    sent, batch = [], spark.range(3)
+
+    def sink(name, then=None):
+        def take(rows, number):
+            if not isinstance(then, Exception):
+                sent.append((name, number))
+            if then:
+                raise then
+
+        return take
+
+    def send(number, primary, backup=sink("backup")):
+        return deliver(batch, number, primary, backup, str(tmp_path))
+
+    down = sink("primary", OSError("down"))
+    # The primary takes the batch, the job stops, and the primary is down at the replay.
+    with pytest.raises(Stopped):
+        send(1, sink("primary", Stopped()))
+    for _ in range(2):
+        with pytest.raises(OSError):
+            send(1, down)
+    with pytest.raises(RuntimeError):
+        send(1, None)
+    assert send(1, sink("primary")) == send(1, down) == "primary"
+    assert sent == [("primary", 1)] * 2
+    # The same, but the primary knows that it hasn't got the batch.
+    with pytest.raises(Stopped):
+        send(2, sink("primary", Stopped()))
+    assert send(2, sink("primary", Refused("not here"))) == "backup"
+    # The backup took a batch; the primary is up again at the replay.
+    assert send(3, down) == send(3, sink("primary")) == "backup"
+    # Both fail, and the next try starts anew.
+    with pytest.raises(RuntimeError):
+        send(4, down, sink("backup", OSError("down")))
+    assert send(4, sink("primary")) == "primary"
+    assert sent[3:] == [("backup", 2), ("backup", 3), ("primary", 4)]
+    assert deliver(spark.range(0), 5, sink("primary"), None, str(tmp_path)) is None
 
 
 def test_device_stream_takes_files_in_any_order(spark, data_root):
@@ -148,26 +178,3 @@ def test_a_late_frame_changes_the_days_after_it(spark, tmp_path):
         got = device_state_stream(spark, str(tmp_path), path=str(tmp_path / "state"))
         held = spark.read.parquet(str(folder)).filter("ts < timestamp_ntz'2026-01-09 00:00:10'" if part is late else "device_id = 1")
         assert rows_of(got.collect()) == rows_of(devices.device_state(held).collect())
-
-
-def test_deliver_falls_back_and_fails_when_both_fail(spark):
-    batch = spark.range(3)
-    sent = []
-
-    def ok(name):
-        return lambda df, i: sent.append((name, i, df.count()))
-
-    def broken(df, i):
-        raise OSError("sink down")
-
-    assert deliver(batch, 7, ok("primary"), ok("backup")) == "primary"
-    assert deliver(batch, 8, broken, ok("backup")) == "backup"
-    assert deliver(batch, 9, None, ok("backup")) == "backup"
-    assert deliver(spark.range(0), 10, ok("primary"), None) is None
-    assert sent == [("primary", 7, 3), ("backup", 8, 3), ("backup", 9, 3)]
-    try:
-        deliver(batch, 11, broken, broken)
-    except OSError:
-        pass
-    else:
-        raise AssertionError("a batch no sink took must fail")

@@ -30,14 +30,14 @@ def recollate(df: DataFrame, to: str = DEFAULT_COLLATION, only_from=None) -> Dat
 
 
 def collation_report(name: str, df: DataFrame, to: str = DEFAULT_COLLATION) -> DataFrame:
-    """Per string column: distinct values as stored and under collation ``to``.
+    """Per string column: distinct values byte by byte and under collation ``to``.
 
     Fewer collated values mean keys that differ only by case or accents and
     would not have met in a join or a group before recollation.
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     both = df.select(
-        *[F.col(c).alias(f"b_{c}") for c in strings],
+        *[F.collate(F.col(c), "UTF8_BINARY").alias(f"b_{c}") for c in strings],
         *[F.collate(F.col(c), to).alias(f"c_{c}") for c in strings],
     )
     counts = both.agg(

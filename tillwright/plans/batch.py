@@ -272,19 +272,19 @@ def member_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """
     t = Tables(spark, source)
     docs = t.member_feed
-    return masterdata.sync_members(t.custdata, docs, as_of if as_of is not None else feed_as_of(docs))
+    return masterdata.sync_members(t.custdata, masterdata.latest_members(docs), as_of if as_of is not None else feed_as_of(docs))
 
 
 def member_contact_sync(spark: SparkSession, source: str) -> DataFrame:
     """The member contact table after the feed."""
     t = Tables(spark, source)
-    return masterdata.sync_contacts(t.meminfo, t.member_feed)
+    return masterdata.sync_contacts(t.meminfo, masterdata.latest_members(t.member_feed))
 
 
 def member_dates_sync(spark: SparkSession, source: str) -> DataFrame:
     """The membership dates table with an empty row for each fed card that had none."""
     t = Tables(spark, source)
-    return masterdata.sync_dates(t.memdates, t.member_feed)
+    return masterdata.sync_dates(t.memdates, masterdata.latest_members(t.member_feed))
 
 
 def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:

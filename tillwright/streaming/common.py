@@ -85,14 +85,6 @@ def run_available(writer, checkpoint: str):
     return query
 
 
-def latest_per_key(updates: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
-    """From update batches with a ``batch_id`` column, the row of the latest batch per key."""
-    latest = updates.groupBy(*key).agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")
-    )
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
 def sink_batches(spark: SparkSession, paths: list[str], schema: str | None = None) -> DataFrame:
     """Union of the batch folders that exist among ``paths`` (written by :func:`folder_sink`).
 

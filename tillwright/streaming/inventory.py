@@ -6,6 +6,9 @@ table beside the stream's progress. Rows that arrive later, whatever their age,
 further piece, so the deltas add up in any order of files. Each batch is netted per item code
 and delivered: to the primary sink, or to the backup only when the primary fails or is unset.
 When both fail the batch fails and is replayed from saved progress. Empty batches send nothing.
+
+A ledger ties each batch to one sink at a time. If the job stops while a sink has the batch, only
+that sink gets it again, until it takes or refuses it; so no batch reaches both.
 """
 
 from __future__ import annotations
@@ -36,24 +39,51 @@ def split_finished(lines: DataFrame, clock: Column, gap: str) -> DataFrame:
     return lines.join(lines.groupBy(*TXN_KEY).agg(ended.alias("finished")), TXN_KEY)
 
 
-def deliver(batch: DataFrame, batch_id: int, primary: Sink | None, backup: Sink | None) -> str | None:
-    """Send a batch to the primary sink, falling back to the backup; skip empty batches.
+class Refused(RuntimeError):
+    """Raised by a sink that has surely not taken a batch, and won't take it now."""
+
 
-    Returns which sink took the batch. Raises when neither did, so the stream
-    fails and replays the batch after a restart.
+def deliver(batch: DataFrame, batch_id: int, primary: Sink | None, backup: Sink | None, ledger: str) -> str | None:
+    """Send a batch to the primary sink, or to the backup if the primary fails; skip empty batches.
+
+    Returns which sink took the batch, and doesn't send a batch again that one took. The folder
+    ``ledger`` remembers each step. A sink that had the batch when the job stopped may have taken it:
+    if it fails again, other than by :class:`Refused`, the error is raised, so that the stream replays
+    the batch to it later. It is raised as well when no sink is left.
     """
     if batch.isEmpty():
         return None
-    failure: Exception | None = None
-    if primary is not None:
+    spark, notes, failure = batch.sparkSession, f"{ledger}/batch_id={batch_id}", None
+
+    def note(sink: str, state: str) -> None:
+        nonlocal step
+        step += 1
+        spark.createDataFrame([(step, sink, state)], "step int, sink string, state string").coalesce(1).write.mode("append").parquet(notes)
+
+    try:
+        step, held_by, state = spark.read.parquet(notes).agg(F.max(F.struct("step", "sink", "state")).alias("last")).first().last
+    except AnalysisException:  # the batch is new
+        step, held_by, state = 0, None, None
+    if state == "taken":
+        return held_by
+    sinks = {name: sink for name, sink in (("primary", primary), ("backup", backup)) if sink is not None}
+    if state == "sent":
+        if held_by not in sinks:
+            raise RuntimeError(f"batch {batch_id} may be with the {held_by} sink, which is unset now")
+        sinks = {held_by: sinks.pop(held_by), **sinks}
+    for name, sink in sinks.items():
+        unsure = state == "sent" and name == held_by
+        note(name, "sent")
         try:
-            primary(batch, batch_id)
-            return "primary"
+            sink(batch, batch_id)
         except Exception as exc:
+            if unsure and not isinstance(exc, Refused):
+                raise
+            note(name, "refused")
             failure = exc
-    if backup is not None:
-        backup(batch, batch_id)
-        return "backup"
+        else:
+            note(name, "taken")
+            return name
     raise RuntimeError(f"batch {batch_id} was not delivered") from failure
 
 
@@ -105,7 +135,7 @@ def deliver_inventory(
         split = split_finished(stock, session.read.parquet(f"{now}/clock").scalar(), gap).persist()
         try:
             split.filter("not finished").write.mode("overwrite").parquet(f"{now}/lines")
-            deliver_once(net_per_code(split.filter("finished")), batch_id, primary, backup, f"{path}/sent")
+            deliver(net_per_code(split.filter("finished")), batch_id, primary, backup, f"{path}/ledger")
         finally:
             split.unpersist()
 
@@ -113,29 +143,6 @@ def deliver_inventory(
     return delivered(spark, path)
 
 
-def deliver_once(batch: DataFrame, batch_id: int, primary: Sink | None, backup: Sink | None, path: str) -> str | None:
-    """Deliver a batch; a replay goes to the sink that was tried last, which may have taken it.
-
-    The name of each sink is written under ``path`` before the sink gets the batch.
-    """
-    spark, note = batch.sparkSession, f"{path}/batch_id={batch_id}"
-
-    def noted(name: str, sink: Sink | None) -> Sink | None:
-        def send(rows: DataFrame, number: int) -> None:
-            spark.createDataFrame([(name,)], "sink string").write.mode("overwrite").parquet(note)
-            sink(rows, number)
-
-        return sink and send
-
-    try:
-        tried = spark.read.parquet(note).first()["sink"]
-    except AnalysisException:  # the batch is new
-        tried = None
-    if tried == "backup" and backup is not None:
-        return deliver(batch, batch_id, None, noted("backup", backup))
-    return deliver(batch, batch_id, noted("primary", primary), noted("backup", backup))
-
-
 def delivered(spark: SparkSession, path: str) -> DataFrame:
     """Everything the folder sinks under ``path`` received, summed per transaction and code."""
     parts = sink_batches(spark, [f"{path}/primary", f"{path}/backup"], DELTAS)
