@@ -89,18 +89,3 @@ def is_tender(rules: StoreRules = DEFAULT_RULES) -> Column:
 
 def is_department_line() -> Column:
     return F.col("department") != 0
-
-
-def lines_of_kind(lines: DataFrame, kind: str, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Select sale, department, tax, discount, tender or stock lines."""
-    from tillwright.functions.codes import is_stock
-
-    conds = {
-        "sale": is_sale(rules),
-        "department": is_department_line(),
-        "tax": is_tax(rules),
-        "discount": is_discount(rules),
-        "tender": is_tender(rules),
-        "stock": is_stock(rules),
-    }
-    return lines.filter(conds[kind])

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.codes import positive_digits
 from tillwright.functions.screens import (
     PROFILES,
+    between_dates,
     is_department_line,
     is_discount,
     is_sale,
@@ -53,12 +54,6 @@ def tender_rank(code: Column, matched: Column, rules: StoreRules = DEFAULT_RULES
     )
 
 
-def with_department(lines: DataFrame, departments: DataFrame) -> DataFrame:
-    """Left join of the department lookup on the line's department."""
-    d = departments.select("dept_no", "dept_name")
-    return lines.join(d, lines["department"] == d["dept_no"], "left")
-
-
 def with_tender(lines: DataFrame, tenders: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Left join of the tender lookup on the computed tender code."""
     t = tenders.select("TenderCode", "TenderName")
@@ -219,34 +214,92 @@ def lane_tender_report(lines, tenders, rules: StoreRules = DEFAULT_RULES) -> Dat
     return _tender_rows(lines, tenders, True, rules)
 
 
-def day_spine(lines: DataFrame) -> DataFrame:
-    """Every store of the log crossed with every calendar day from its first to last day.
+def day_spine(lines: DataFrame, keys=("store_id",), start=None, end=None) -> DataFrame:
+    """Every store (or other ``keys``) of the log with every calendar day of a range.
 
-    The range comes from scalar subqueries over the log, so this is a per-store
+    The range defaults to the log's first and last day, from scalar subqueries, so this is a per-store
     explode, not a join; its size is stores times days.
     """
-    first = lines.select(F.min("trans_date")).scalar()
-    last = lines.select(F.max("trans_date")).scalar()
-    return lines.select("store_id").distinct().select(
-        "store_id", F.explode(F.sequence(first, last)).alias("trans_date")
-    )
+    first = lines.select(F.min("trans_date")).scalar() if start is None else _day(start)
+    last = lines.select(F.max("trans_date")).scalar() if end is None else _day(end)
+    # A sequence would count down if the range were empty.
+    days = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+    return lines.select(*keys).distinct().select(*keys, F.explode(days).alias("trans_date"))
 
 
-def close_history(lines, departments, tenders, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
-    """Section totals for every store and day of the log's range, empty days as zeros."""
-    totals = section_rows(lines, departments, tenders, rules=rules).groupBy(
-        "store_id", "trans_date", "section"
-    ).agg(F.sum("quantity").alias("q"), F.sum("value").alias("v"))
-    spine = day_spine(lines).select(
-        "store_id", "trans_date", F.explode(F.array(*[F.lit(s) for s in SECTIONS])).alias("section")
-    )
-    return spine.join(totals, ["store_id", "trans_date", "section"], "left").select(
+def _day(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value).cast("date")
+
+
+def close_history(lines, departments, tenders, start=None, end=None, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Section totals for every store and day of a range (default: the whole log's), empty days as zeros."""
+    totals = section_rows(between_dates(lines, start, end), departments, tenders, rules=rules)
+    return _with_empty_days(totals, day_spine(lines, start=start, end=end))
+
+
+def _with_empty_days(sections: DataFrame, spine: DataFrame) -> DataFrame:
+    """Section totals for every row of the spine, zeros where the section is empty."""
+    totals = sections.groupBy("store_id", "trans_date", "section").agg(F.sum("quantity").alias("q"), F.sum("value").alias("v"))
+    every = spine.select("store_id", "trans_date", F.explode(F.array(*[F.lit(s) for s in SECTIONS])).alias("section"))
+    return every.join(totals, ["store_id", "trans_date", "section"], "left").select(
         "store_id", "trans_date", "section",
         F.coalesce("q", F.lit(_ZERO3)).cast("decimal(22,3)").alias("quantity"),
         F.coalesce("v", F.lit(_ZERO2)).cast("decimal(22,2)").alias("value"),
     )
 
 
+def close_range_report(lines, departments, tenders, start=None, end=None, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """The close of each store for a range of days: groups, section totals and the day's checksum.
+
+    ``end`` defaults to the log's last day and ``start`` to a week before it. Days without sales have
+    zero totals and no groups. The log is read for the range only, and all levels come from its few
+    section rows.
+    """
+    end = lines.select(F.max("trans_date")).scalar() if end is None else _day(end)
+    start = F.date_sub(end, 7) if start is None else _day(start)
+    groups = section_rows(between_dates(lines, start, end), departments, tenders, rules=rules)
+    totals = _with_empty_days(groups, day_spine(lines, start=start, end=end))
+    owed = F.when(F.col("section").isin("department", "tax"), F.col("value")).otherwise(-F.col("value"))
+    checksums = totals.groupBy("store_id", "trans_date").agg(F.sum(owed).cast("decimal(22,2)").alias("value"))
+    none = {"group_label": F.lit(None).cast("string"), "sort_key": F.lit(None).cast("int")}
+    rows = (
+        groups.withColumn("level", F.lit("group"))
+        .unionByName(totals.withColumns({**none, "level": F.lit("total")}))
+        .unionByName(checksums.withColumns({
+            **none, "level": F.lit("checksum"), "section": F.lit(None).cast("string"), "quantity": F.lit(None).cast("decimal(22,3)"),
+        }))
+    )
+    section, *within = _report_order()
+    order = Window.partitionBy("store_id", "trans_date").orderBy(section.asc_nulls_last(), F.col("level") == "total", *within)
+    return rows.select(
+        "store_id", "trans_date", F.row_number().over(order).cast("int").alias("line_no"),
+        "level", "section", "group_label", "quantity", "value",
+    )
+
+
+def close_history_by_lane(lines, start=None, end=None, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Tenders taken against sales due for every lane and day of a range, days without rows included.
+
+    Shows which register left a day unbalanced. A lane is any of the log but the training lane.
+    """
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("total"))), F.lit(_ZERO2))
+
+    lane = ["store_id", "register_no"]
+    taken = valid_lines(between_dates(lines, start, end), "close", rules).groupBy(*lane, "trans_date").agg(
+        F.count_if(is_tender(rules)).alias("tender_lines"),
+        (-total(is_tender(rules))).alias("tender_value"),
+        (total(is_department_line()) + total(is_tax(rules)) + total(is_discount(rules))).alias("due_value"),
+    )
+    spine = day_spine(lines.filter(F.col("register_no") != rules.training_register_no), lane, start, end)
+    values = spine.join(taken, [*lane, "trans_date"], "left").select(
+        *lane, "trans_date", F.coalesce("tender_lines", F.lit(0)).cast("bigint").alias("tender_lines"),
+        *[F.coalesce(c, F.lit(_ZERO2)).cast("decimal(22,2)").alias(c) for c in ("tender_value", "due_value")],
+    )
+    checksum = (F.col("due_value") - F.col("tender_value")).cast("decimal(22,2)")
+    return values.withColumn("checksum", checksum).withColumn("balanced", F.col("checksum") == 0)
+
+
 def close_checksum(lines, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """Per store-day: departments + tax - discounts - tenders, and whether it is zero."""
     sel = valid_lines(lines, "close", rules)
@@ -284,8 +337,6 @@ def _report_order() -> list[Column]:
 
 def close_report(lines, departments, tenders, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
     """All close sections stacked in report order, numbered per store-day."""
-    from pyspark.sql import Window
-
     rows = section_rows(lines, departments, tenders, rules=rules)
     w = Window.partitionBy("store_id", "trans_date").orderBy(*_report_order())
     return rows.select(
@@ -470,6 +521,22 @@ SELECT *, CAST(department_value + tax_value - discount_value - tender_value AS D
 FROM v
 """
 
+CLOSE_HISTORY_BY_LANE_SQL = f"""
+WITH c AS ({_close_screen_sql('trans_log')}),
+lane AS (SELECT DISTINCT store_id, register_no FROM trans_log WHERE register_no <> 99),
+spine AS (SELECT store_id, register_no, CAST(day AS DATE) AS trans_date FROM lane,
+  generate_series((SELECT min(trans_date) FROM trans_log)::TIMESTAMP, (SELECT max(trans_date) FROM trans_log)::TIMESTAMP, INTERVAL 1 DAY) AS d(day)),
+p AS (SELECT store_id, register_no, trans_date, count(*) FILTER (WHERE trans_type = 'T') AS n,
+    -sum(total) FILTER (WHERE trans_type = 'T') AS taken,
+    coalesce(sum(total) FILTER (WHERE department <> 0), 0) + coalesce(sum(total) FILTER (WHERE trans_type = 'A' AND upc = 'TAX'), 0)
+      + coalesce(sum(total) FILTER (WHERE trans_type = 'S' AND upc = 'DISCOUNT'), 0) AS due
+  FROM c GROUP BY ALL)
+SELECT store_id, register_no, trans_date, coalesce(n, 0) AS tender_lines, CAST(coalesce(taken, 0) AS DECIMAL(22,2)) AS tender_value,
+  CAST(coalesce(due, 0) AS DECIMAL(22,2)) AS due_value, CAST(coalesce(due, 0) - coalesce(taken, 0) AS DECIMAL(22,2)) AS checksum,
+  coalesce(due, 0) = coalesce(taken, 0) AS balanced
+FROM spine LEFT JOIN p USING (store_id, register_no, trans_date)
+"""
+
 CLOSE_REPORT_SQL = _sections_sql("trans_log", False) + """,
 allrows AS (SELECT * FROM dep UNION ALL SELECT * FROM tax UNION ALL SELECT * FROM dis UNION ALL SELECT * FROM ten)
 SELECT store_id, trans_date,
@@ -480,6 +547,21 @@ SELECT store_id, trans_date,
 FROM allrows
 """
 
+CLOSE_RANGE_REPORT_SQL = f"""
+WITH last AS (SELECT max(trans_date) AS day FROM trans_log),
+t AS (SELECT * FROM ({CLOSE_HISTORY_SQL}), last WHERE trans_date >= day - 7),
+g AS (SELECT r.* FROM ({CLOSE_REPORT_SQL}) r, last WHERE trans_date >= day - 7),
+a AS (
+  SELECT store_id, trans_date, 'group' AS level, section, group_label, group_quantity AS quantity, group_value AS value, line_no AS place FROM g
+  UNION ALL SELECT store_id, trans_date, 'total', section, NULL, quantity, value, 1000000 FROM t
+  UNION ALL SELECT store_id, trans_date, 'checksum', NULL, NULL, NULL,
+    CAST(sum(CASE WHEN section IN ('department', 'tax') THEN value ELSE -value END) AS DECIMAL(22,2)), 0 FROM t GROUP BY ALL)
+SELECT store_id, trans_date, CAST(row_number() OVER (PARTITION BY store_id, trans_date ORDER BY
+    CASE section WHEN 'department' THEN 1 WHEN 'tax' THEN 2 WHEN 'discount' THEN 3 WHEN 'tender' THEN 4 ELSE 5 END, place) AS INT) AS line_no,
+  level, section, group_label, quantity, value
+FROM a
+"""
+
 _LANE_DAY_SQL = "(SELECT * FROM lane_log WHERE trans_date = (SELECT max(trans_date) FROM lane_log))"
 
 LANE_CLOSE_REPORT_SQL = (

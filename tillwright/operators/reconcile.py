@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.screens import is_sale
+from tillwright.rules import DEFAULT_RULES, StoreRules
+
 DAY_KEY = ["store_id", "register_no", "trans_date"]
 LANE = ["store_id", "register_no"]
 FINGERPRINT = ["first_time", "last_time", "quantity", "total", "rows"]
@@ -127,6 +130,32 @@ def purge_verified(lane: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lane.join(matched, DAY_KEY, "left_anti").select(*lane.columns)
 
 
+LINE_KEY = ["store_id", "trans_date", "register_no", "emp_no", "trans_no", "trans_id"]
+
+
+def lost_lines(lane: DataFrame, archive: DataFrame) -> DataFrame:
+    """The lane copy's lines that the archive lacks, as often as the lane holds them, nothing screened out.
+
+    A null in a line's key equals another null. Archive days that no lane row is from aren't read.
+    """
+    first, last = (lane.select(f("trans_date")).scalar() for f in (F.min, F.max))
+    known = archive.filter(F.col("trans_date").between(first, last)).select(*[F.col(c).alias(f"_had_{c}") for c in LINE_KEY])
+    return lane.join(known, [F.col(c).eqNullSafe(F.col(f"_had_{c}")) for c in LINE_KEY], "left_anti")
+
+
+def double_synced_baskets(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """Baskets that a log holds more than once, line by line: they inflate sales, yet balance.
+
+    A basket of which only some lines repeat isn't one: an item may be scanned twice.
+    """
+    basket, sold = LINE_KEY[:-1], F.when(is_sale(rules), F.col("total"))
+    copies = lines.groupBy(*LINE_KEY).agg(F.count("*").alias("copies"), F.sum(sold).alias("sales"))
+    return copies.groupBy(*basket).agg(
+        F.min("copies").alias("copies"), F.count("*").alias("lines"), F.sum("copies").alias("rows"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(22,2)").alias("sales"),
+    ).filter(F.col("copies") > 1)
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 def _fingerprint_sql(table: str) -> str:
     return f"""
@@ -192,3 +221,17 @@ SELECT store_id, datetime, register_no, emp_no, trans_no, trans_id, trans_type,
   trans_date
 FROM lane_log
 """
+
+ARCHIVE_REPAIR_SQL = """
+SELECT * FROM lane_log l WHERE NOT EXISTS (
+  SELECT 1 FROM trans_log a WHERE a.store_id = l.store_id AND a.trans_date = l.trans_date AND a.register_no = l.register_no
+    AND a.emp_no = l.emp_no AND a.trans_no = l.trans_no AND a.trans_id IS NOT DISTINCT FROM l.trans_id)
+"""
+
+DOUBLE_SYNCED_BASKETS_SQL = """
+WITH l AS (SELECT store_id, trans_date, register_no, emp_no, trans_no, trans_id, count(*) AS n,
+    sum(CASE WHEN trans_type IN ('I', 'D', 'M') THEN total END) AS sales FROM trans_log GROUP BY ALL)
+SELECT store_id, trans_date, register_no, emp_no, trans_no, min(n) AS copies, count(*) AS lines,
+  CAST(sum(n) AS BIGINT) AS rows, CAST(coalesce(sum(sales), 0) AS DECIMAL(22,2)) AS sales
+FROM l GROUP BY ALL HAVING min(n) > 1
+"""

@@ -46,7 +46,8 @@ def merchandise_lines(lines: DataFrame, rules: StoreRules = DEFAULT_RULES) -> Da
     return lines.filter(is_merchandise(rules)).withColumn("item_key", item_key(rules))
 
 
-def _sales_lines(lines, start, end, rules):
+def sales_lines(lines: DataFrame, start=None, end=None, rules: StoreRules = DEFAULT_RULES) -> DataFrame:
+    """The lines that item sales count, with ``item_key`` and both discount shares."""
     sel = between_dates(valid_lines(lines, "sales", rules), start, end)
     member, senior = discount_shares(rules)
     return merchandise_lines(sel, rules).withColumns(
@@ -68,7 +69,7 @@ def daily_item_sales(
     lines: DataFrame, start=None, end=None, rules: StoreRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per store, day and item key: department, quantity, gross and discount shares."""
-    return _sales_lines(lines, start, end, rules).groupBy(
+    return sales_lines(lines, start, end, rules).groupBy(
         "store_id", "trans_date", "item_key"
     ).agg(*_sales_aggs())
 
@@ -105,7 +106,7 @@ def sales_export(
     The UPC is computed per line before the single aggregation, so the export
     needs no second shuffle and codes that meet in one outside UPC are merged.
     """
-    sel = with_outside_upc(_sales_lines(lines, start, end, rules), "item_key", "UPC", rules)
+    sel = with_outside_upc(sales_lines(lines, start, end, rules), "item_key", "UPC", rules)
     agg = sel.groupBy("store_id", F.col("trans_date").alias("SaleDate"), "UPC").agg(*_sales_aggs())
     return agg.select(
         F.lit(source).alias("Source"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators import close, devices, intraday, inventory, masterdata, merge, nightly, reconcile, sales
+from tillwright.operators import close, devices, intraday, inventory, masterdata, members, merge, nightly, reconcile, sales
 from tillwright.sources import feeds
 from tillwright.sources.tables import Tables
 
@@ -103,6 +103,17 @@ def close_checksum(spark: SparkSession, source: str) -> DataFrame:
     return close.close_checksum(Tables(spark, source).trans_log)
 
 
+def close_range_report(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """The close of each store for a range of days (default: the last eight): groups, totals, checksums."""
+    t = Tables(spark, source)
+    return close.close_range_report(t.trans_log, t.departments, t.tenders, start, end)
+
+
+def close_history_by_lane(spark: SparkSession, source: str, start=None, end=None) -> DataFrame:
+    """Tenders taken against sales due per lane and day, to find which register left a day unbalanced."""
+    return close.close_history_by_lane(Tables(spark, source).trans_log, start, end)
+
+
 def close_report(spark: SparkSession, source: str) -> DataFrame:
     """The printable close: all sections stacked in report order and numbered per store-day."""
     t = Tables(spark, source)
@@ -121,6 +132,11 @@ def lane_close_report(spark: SparkSession, source: str, day=None) -> DataFrame:
     )
 
 
+def double_synced_baskets(spark: SparkSession, source: str) -> DataFrame:
+    """Baskets that reached the archive more than once, which the close checksum can't show."""
+    return reconcile.double_synced_baskets(Tables(spark, source).trans_log)
+
+
 def unbalanced_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Baskets whose kept lines do not net to zero, to explain an unbalanced close."""
     return close.unbalanced_transactions(Tables(spark, source).trans_log)
@@ -287,6 +303,23 @@ def member_dates_sync(spark: SparkSession, source: str) -> DataFrame:
     return masterdata.sync_dates(t.memdates, masterdata.latest_members(t.member_feed))
 
 
+def member_patronage(spark: SparkSession, source: str) -> DataFrame:
+    """Each member's purchases and discounts, the basis of patronage refunds."""
+    t = Tables(spark, source)
+    return members.member_patronage(t.custdata, t.trans_log)
+
+
+def expired_member_discounts(spark: SparkSession, source: str) -> DataFrame:
+    """Members who still shop, and get discounts, after their membership ended."""
+    t = Tables(spark, source)
+    return members.expired_member_discounts(t.memdates, t.trans_log, t.meminfo)
+
+
+def shelf_tag_changes(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Items whose shelf tags must be printed or pulled when the catalog feed is applied."""
+    return masterdata.shelf_tag_changes(Tables(spark, source).products, product_sync(spark, source, as_of))
+
+
 def product_sync(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """The catalog after the feed, the short-code retirement and the sync marker.
 
