@@ -41,6 +41,31 @@ def test_near_copies_share_a_class(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_texts_of_a_repeated_id_are_documents_of_their_own(spark):
+    a, b = " ".join(prose(8)), " ".join(prose(9))
+    rows = spark.createDataFrame([(1, a), (5, a), (5, b), (5, b), (6, None), (6, None)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in neardup.one_of_each(rows).collect() if r.text) == [(1, a), (5, b)]
+    assert neardup.one_of_each(rows).filter("text is null").count() == 2
+
+
+def test_nine_in_ten_near_copies_are_found(spark):
+    # Pairs of texts with words changed at random places, at the least similarity that counts.
+    rng, rows = np.random.default_rng(7), []
+    for k in range(150):
+        base = prose(1000 + k, 400)
+        changed = set(rng.choice(400, 60, replace=False).tolist())
+        rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(f"n{j}x{k}" if j in changed else w for j, w in enumerate(base)))]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("class_id = doc_id - 1").count() > 135
+    assert found.filter("class_id not in (doc_id, doc_id - 1)").count() == 0
+
+
+def test_a_common_passage_makes_no_near_copies(spark):
+    passage = prose(10, 60)
+    rows = [(k, " ".join([*prose(2000 + k, 60), *passage, *prose(5000 + k, 60)])) for k in range(300)]
+    assert neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).filter("class_id <> doc_id").count() == 0
+
+
 def test_a_large_group_of_near_copies_is_one_class(spark):
     base = prose(4, 200)
     rows = [(k, " ".join([*base[: k % 200], f"x{k}", *base[k % 200 + 1 :]])) for k in range(400)]
