@@ -163,6 +163,12 @@ def test_notices_are_found_in_lines_and_blocks(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(1, "MIT"), (2, "MIT")]
 
 
+def test_versions_and_families_are_told_apart(spark):
+    rows = [(name, f"{notice}\n\nmore") for name, notices in licenses.NOTICES.items() for notice in notices]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(name, name) for name in licenses.NOTICES}
+
+
 def test_notices_are_found_inside_other_text(spark):
     rows = [
         (1, "Copyright 2020 Foo. Released under the MIT License."),

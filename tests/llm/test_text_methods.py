@@ -78,9 +78,21 @@ def test_a_number_written_short_is_found_by_its_full_form():
     model = pii.fit_skip_chain(full)
     text = "Call +1 (521) 555-2373 today, or later (521) 555-2373. Version 2.0 of 1998."
     assert model.spans(text) == ([("phone", 5, 22)], [("phone", 39, 53)])
+    assert model.spans("Call (555) 867-5309 today.") == ([], [("phone", 5, 19)])  # alone, without a full form beside it
     assert model.spans("Version 2.0 of 1998 has no number.") == ([], []) == model.spans(None)
 
 
+def test_messages_give_the_exact_chances_of_a_chain():
+    rng = np.random.default_rng(4)
+    field = pii.SkipChain(rng.normal(size=(12, 5)), rng.normal(size=(5, 5)), rng.normal(size=(5, 5)))
+    text = pii.Mentions([(0, 1)] * 4, np.array([0, 0, 2, 0]), rng.normal(size=(4, 12)), [])
+    own, total = text.features @ field.shape, np.zeros((4, 5))
+    for labels in np.ndindex(5, 5, 5, 5):
+        if labels[2] == 2:
+            total[np.arange(4), labels] += np.exp(sum(own[k, y] for k, y in enumerate(labels) if k != 2) + sum(field.chain[a, b] for a, b in zip(labels, labels[1:], strict=False)))
+    assert np.allclose(field.beliefs(text, rounds=60), total / total.sum(1, keepdims=True), atol=1e-6)
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(200):
@@ -113,6 +125,31 @@ def test_reordered_passages_are_tiled():
     items = decontaminate.ItemSeeds.of([(1, "one two three four five six seven eight nine ten eleven twelve"), (2, "too short"), (3, None)])
     assert list(items.found_in("x seven eight nine ten eleven twelve y ONE two, three four five six. z")) == [(1, 1.0, 2)]
     assert not list(items.found_in("one two three four")) and not list(items.found_in(None))
+    assert list(items.found_in("it is\nToo short!\nindeed")) == [(2, 1.0, 1)] and not list(items.found_in("it is too short indeed"))
+
+
+def test_tiles_are_the_longest_runs_that_are_left():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        text, item = (folded_words(" ".join(f"w{k}" for k in rng.integers(0, 3, int(rng.integers(5, 40))))) for _ in range(2))
+        free, want = (np.ones(len(text), bool), np.ones(len(item), bool)), []
+        while True:
+            runs = [
+                (-n, a, b) for a in range(len(text)) for b in range(len(item)) for n in range(5, min(len(text) - a, len(item) - b) + 1)
+                if free[0][a : a + n].all() and free[1][b : b + n].all() and (text[a : a + n] == item[b : b + n]).all()
+            ]
+            if not runs:
+                break
+            n, a, b = min(runs)
+            want.append((a, b, -n))
+            free[0][a : a - n] = free[1][b : b - n] = False
+        assert decontaminate.tiles(text, item) == want
+
+
+@pytest.mark.parametrize("text", ["no " * 300_000, "a" * 10**6, "an ordinary sentence of eight words, once more. " * 20_000])
+def test_a_megabyte_of_repeats_takes_seconds(text):
+    items = decontaminate.ItemSeeds.of([(1, "no " * 1000), (2, "ordinary sentence of eight words once more an " * 50)])
+    assert len(list(items.found_in(text))) == (text[0:2] != "aa")
 
 
 def test_turns_come_back_whole():

@@ -1,14 +1,14 @@
 """Benchmark passages in documents, found by greedy string tiling.
 
 Five-word windows that a document shares with a test item, by their Karp-Rabin hashes, are
-seeds. Seeds in a row make common runs. The longest run is marked first, then the longest that
-is left beside it, until none of five words remains. The share of the item that is marked shows
-a leak even where its parts stand apart or in another order.
+seeds; their words are compared further. The longest run that both sides have is marked first,
+then the longest that is left beside it, until none of five words remains. Running hashes of one
+length at a time find it, so repeated words cost no more than others. The share of the item that is
+marked shows a leak even where its parts stand apart or in another order.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm.stages import keep_rows, map_columns
-from tillwright.llm.words import folded_words, windows
+from tillwright.llm.words import folded_words, mix, windows
 
 SEED = 5
 #: Characters of test items that one pass over the documents looks for. It bounds what each
@@ -26,36 +26,44 @@ SEED = 5
 CHARS_PER_PASS = 20_000_000
 
 
-def tiles(in_text: np.ndarray, in_item: np.ndarray) -> list[tuple[int, int, int]]:
-    """Greedy tiling from the places of all shared seeds: start in the text, start in the item, words.
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """The Karp-Rabin hash of each run of `size` words, all from one running sum."""
+    power, inverse = (np.cumprod(np.full(len(words) + 1, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * power[:-1])))
+    return (total[size:] - total[:-size]) * inverse[: len(words) - size + 1]
+
+
+def tiles(text: np.ndarray, item: np.ndarray) -> list[tuple[int, int, int]]:
+    """Greedy tiling of word hashes: start in the text, start in the item, words; longest first.
 
     No word of either side is in two tiles.
     """
-    shift = in_text - in_item
-    order = np.lexsort((in_text, shift))
-    i, d = in_text[order], shift[order]
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(i) != 1) | (np.diff(d) != 0))))
-    seeds = np.diff(np.append(new, len(i)))
-    runs = [(-int(n) - SEED + 1, int(i[k]), int(i[k] - d[k])) for k, n in zip(new, seeds, strict=True)]
-    heapq.heapify(runs)
-    text_taken, item_taken, found = set(), set(), []
-    while runs:
-        length, a, b = heapq.heappop(runs)
-        free = [a + k not in text_taken and b + k not in item_taken for k in range(-length)]
-        if all(free):
-            found.append((a, b, -length))
-            text_taken.update(range(a, a - length))
-            item_taken.update(range(b, b - length))
-            continue
-        start = None
-        for k, is_free in enumerate([*free, False]):  # what is left of it competes again
-            if is_free and start is None:
-                start = k
-            elif not is_free and start is not None:
-                if k - start >= SEED:
-                    heapq.heappush(runs, (start - k, a + start, b + start))
-                start = None
-    return found
+    text, item, found, longest, fresh = text.copy(), item.copy(), [], min(len(text), len(item)), 0
+    while True:
+        low, high = SEED - 1, longest
+        while low < high:  # a common run holds common runs of every smaller length
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if np.isin(_runs(item, middle), _runs(text, middle)).any() else (low, middle - 1)
+        if low < SEED:
+            return found
+        longest, places, end = low, {}, 0
+        for b, run in enumerate(_runs(item, longest).tolist()):
+            places.setdefault(run, []).append(b)
+        own, used = _runs(text, longest), np.zeros(len(item), bool)
+        for a in np.flatnonzero(np.isin(own, np.array(list(places), np.uint64))).tolist():
+            open_places = places[int(own[a])]
+            while a >= end and open_places:
+                b = open_places.pop(0)
+                if not used[b : b + longest].any():
+                    found.append((a, b, longest))
+                    used[b : b + longest], end = True, a + longest
+                    # Marked words equal no other word from now on.
+                    for side, at in ((text, a), (item, b)):
+                        side[at : at + longest] = mix(np.arange(fresh, fresh + longest, dtype=np.uint64))
+                        fresh += longest
 
 
 @dataclass
@@ -63,11 +71,11 @@ class ItemSeeds:
     """The seeds of some test items, in order of their hashes."""
 
     ids: list
-    sizes: list[int]
+    words: list[np.ndarray]
     seeds: np.ndarray
     owners: np.ndarray
-    places: np.ndarray
     first_bits: np.ndarray
+    short: dict[bytes, list]
 
     @staticmethod
     def of(rows: Iterable[tuple]) -> ItemSeeds:
@@ -75,28 +83,41 @@ class ItemSeeds:
         own = [windows(words, SEED) for _, words in rows]
         seeds = np.concatenate([np.zeros(0, np.uint64), *own])
         order = np.argsort(seeds, kind="stable")
+        short: dict[bytes, list] = {}
+        for i, words in rows:
+            if 0 < len(words) < SEED:
+                short.setdefault(words.tobytes(), []).append(i)
         first_bits = np.zeros(1 << 22, bool)
         first_bits[seeds >> np.uint64(42)] = True
         return ItemSeeds(
-            [i for i, _ in rows], [len(w) for _, w in rows], seeds[order],
-            np.repeat(np.arange(len(rows)), [len(s) for s in own])[order],
-            np.concatenate([np.zeros(0, int), *(np.arange(len(s)) for s in own)])[order], first_bits,
+            [i for i, _ in rows], [words for _, words in rows], seeds[order],
+            np.repeat(np.arange(len(rows)), [len(s) for s in own])[order], first_bits, short,
         )
 
     def found_in(self, text: str | None) -> Iterator[tuple]:
-        """For each item that shares a seed with the text: its id, its marked share and the number of tiles."""
-        hashes = windows(folded_words(text), SEED)
+        """For each item that shares a seed with the text: its id, its marked share and the number of tiles.
+
+        An item of under five words has no seed. It is found where it makes a whole line.
+        """
+        if self.short and text:
+            lines = {folded_words(line).tobytes() for line in text.split("\n")}
+            yield from ((i, 1.0, 1) for line in lines.intersection(self.short) for i in self.short[line])
+        words = folded_words(text)
+        hashes = windows(words, SEED)
         near = np.flatnonzero(self.first_bits[hashes >> np.uint64(42)])
         low, high = (np.searchsorted(self.seeds, hashes[near], side) for side in ("left", "right"))
-        times = high - low
-        if not times.any():
+        shared = near[low < high]
+        if not len(shared):
             return
-        at = np.repeat(near, times)
-        seed = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        for owner in np.unique(self.owners[seed]).tolist():
-            own = self.owners[seed] == owner
-            marked = tiles(at[own], self.places[seed[own]])
-            yield self.ids[owner], sum(n for _, _, n in marked) / self.sizes[owner], len(marked)
+        # Only words in shared seeds can be in a tile; a word that no item has parts those that don't touch.
+        covered = np.unique(shared[:, None] + np.arange(SEED))
+        parts = np.flatnonzero(np.diff(covered) > 1) + 1
+        compared = np.insert(words[covered], parts, mix(np.arange(1 << 40, (1 << 40) + len(parts), dtype=np.uint64)))
+        distinct = np.unique(hashes[shared])
+        low, high = (np.searchsorted(self.seeds, distinct, side) for side in ("left", "right"))
+        for owner in sorted({o for a, b in zip(low.tolist(), high.tolist(), strict=True) for o in self.owners[a:b].tolist()}):
+            marked = tiles(compared, self.words[owner])
+            yield self.ids[owner], sum(n for _, _, n in marked) / len(self.words[owner]), len(marked)
 
 
 def benchmark_leaks(
@@ -106,8 +127,8 @@ def benchmark_leaks(
     """The pairs of a document and a test item of which the document has at least `coverage`.
 
     Columns: the document's id, the item's id, `coverage` and `tiles` (runs that it is made of).
-    Case and punctuation don't count. Null texts match nothing, nor do items of under five
-    words; rows that repeat are reported each time. Other columns are ignored. The items go
+    Case and punctuation don't count. Null texts match nothing, and items of under five
+    words only whole lines; rows that repeat are reported each time. Other columns are ignored. The items go
     through in parts of bounded size, each held by every executor while the documents pass.
     """
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, id_col), (items, item_col))]

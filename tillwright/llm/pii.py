@@ -140,7 +140,7 @@ class SkipChain:
     def spans(self, text: str | None, sure: float = 0.9) -> tuple[list[Span], list[Span]]:
         """The pattern spans of a text and those that the field adds; the latter overlap none of the former."""
         found = pattern_spans(text or "")
-        mentions = Mentions.of(text, found) if found else None  # without an anchor nothing is added
+        mentions = Mentions.of(text, found) if text else None
         if mentions is None or mentions.known.all():
             return found, []
         chance = self.beliefs(mentions)
@@ -149,15 +149,36 @@ class SkipChain:
         return found, [(KINDS[label[k] - 1], *mentions.spans[k]) for k in np.flatnonzero(added)]
 
 
+_COUNTRY = re.compile(r"\+[0-9]{1,3}[ .-]?(?=[(0-9])")
+
+
+def _shortened(text: str, found: list[Span]) -> tuple[str, list[Span]]:
+    """A text with its phone numbers as people write them at home, without the country's code."""
+    parts, spans, end, gone = [], [], 0, 0
+    for kind, start, stop in found:
+        code = _COUNTRY.match(text, start) if kind == "phone" and start >= end else None
+        if code:
+            parts.append(text[end:start])
+            end = code.end()
+            spans.append((kind, start - gone, stop - gone - (end - start)))
+            gone += end - start
+        else:
+            spans.append((kind, start - gone, stop - gone))
+    return "".join([*parts, text[end:]]), spans
+
+
 def fit_skip_chain(texts: Iterable[str], steps: int = 300, hidden: float = 0.5, seed: int = 7) -> SkipChain:
     """Learn from what the patterns find in some texts, by pseudo-likelihood.
 
     Each mention is predicted from its shape and the labels of its neighbours and twins. Half of
-    the shapes are hidden, so that the field also learns to go by the others.
+    the shapes are hidden, and half of the others' labels, so that the field learns to go by either. Texts with phone numbers
+    are learned a second time without the countries' codes, which no pattern finds.
     """
     size, shapes, before, after, twin, truth = len(KINDS) + 1, [], [], [], [], []
-    for text in texts:
-        own = Mentions.of(text, pattern_spans(text))
+    full = [(text, pattern_spans(text)) for text in texts]
+    short = [_shortened(text, found) for text, found in full if any(kind == "phone" for kind, _, _ in found)]
+    for text, found in full + short:
+        own = Mentions.of(text, found)
         if own is None:
             continue
         one_hot = np.eye(size)[own.known]
@@ -178,13 +199,14 @@ def fit_skip_chain(texts: Iterable[str], steps: int = 300, hidden: float = 0.5,
     shape, left, right, linked, labels = map(np.concatenate, (shapes, before, after, twin, truth))
     rng = np.random.default_rng(seed)
     for _ in range(steps):
-        seen = shape * (rng.random((len(shape), 1)) >= hidden)
-        score = seen @ model.shape + left @ model.chain + right @ model.chain.T + linked @ model.skip
+        seen, near = (rng.random((2, len(shape), 1)) >= hidden).astype(float)
+        seen, before, after, twin = shape * seen, left * near, right * near, linked * near
+        score = seen @ model.shape + before @ model.chain + after @ model.chain.T + twin @ model.skip
         chance = np.exp(score - score.max(1, keepdims=True))
         error = (labels - chance / chance.sum(1, keepdims=True)) / len(labels)
         model.shape += 2 * (seen.T @ error) - 1e-4 * model.shape
-        model.chain += 2 * (left.T @ error + error.T @ right) - 1e-4 * model.chain
-        both = linked.T @ error
+        model.chain += 2 * (before.T @ error + error.T @ after) - 1e-4 * model.chain
+        both = twin.T @ error
         model.skip += both + both.T - 1e-4 * model.skip
     return model
 

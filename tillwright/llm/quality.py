@@ -70,8 +70,10 @@ def limits(counts: DataFrame, groups: tuple[str, ...] = ("lang", "source"), spre
     """The upper limit of each measure for each group.
 
     A limit lies `spread` interquartile ranges above the upper quartile, or further where
-    the values hardly vary. A group of under `min_rows` documents takes the limits of the
-    merged sketches of all groups with its first key (its language).
+    the values hardly vary. It is blended with the limit of the merged sketches of all groups with
+    the same first key (its language): a group of `min_rows` documents has half of the say, a larger
+    one more. The sketches are approximate and drawn at random, so a document right at a limit may
+    be judged differently in another run.
     """
     worded = counts.filter("n_words > 0")
     own = worded.groupBy(*groups).agg(
@@ -83,10 +85,13 @@ def limits(counts: DataFrame, groups: tuple[str, ...] = ("lang", "source"), spre
     )
     both = own.join(wide, F.col(groups[0]).eqNullSafe(F.col("wide_key")))
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= min_rows, F.col(name)).otherwise(F.col(f"wide_{name}"))
+    def upper(sketch: str, name: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(spread * (high - low), F.lit(MEASURES[name][1]))).alias(f"max_{name}")
+        return high + F.greatest(spread * (high - low), F.lit(MEASURES[name][1]))
+
+    def limit(name: str) -> Column:
+        say = F.col("n") / (F.col("n") + min_rows)
+        return (say * upper(name, name) + (1 - say) * upper(f"wide_{name}", name)).alias(f"max_{name}")
 
     return both.select(*groups, *(limit(m) for m in MEASURES))
 
