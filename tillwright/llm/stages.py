@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,11 +31,11 @@ def map_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(k, _ROWS) for whole in batches for k in range(0, whole.num_rows, _ROWS)):
-            made = list(rows(*(column.to_pylist() for column in batch.columns)))
-            values = zip(*made, strict=True) if made else [()] * len(arrow)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow
-            )
+            # One value may make very many rows.
+            for made in batched(rows(*(column.to_pylist() for column in batch.columns)), _ROWS):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, f.type) for v, f in zip(zip(*made, strict=True), arrow, strict=True)], schema=arrow
+                )
 
     return df.select(*columns).mapInArrow(run, schema)
 
@@ -49,6 +50,32 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate results of one job, each removed as soon as no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, {}
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows, written to a new folder and read back."""
+        path = new_folder(self._spark, name)
+        df.write.parquet(path)
+        back = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(back)] = back, path
+        return back
+
+    def remove(self, *results: DataFrame) -> None:
+        """Remove the folders of results that this job saved; others are left alone."""
+        for result in results:
+            if id(result) in self._paths:
+                path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(result))[1])
+                path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def remove_all_but(self, *results: DataFrame) -> None:
+        kept = {id(result) for result in results}
+        self.remove(*(back for key, (back, _) in list(self._paths.items()) if key not in kept))
+
+
 def keep_rows(df: DataFrame, column: str, keep: Callable[[list], Sequence[bool]]) -> DataFrame:
     """The rows for which `keep`, given the values of one column, says true; all columns stay as they are."""
 
