@@ -5,6 +5,7 @@ positions of a piece, each with the rank of the pair that starts there; a node k
 leftmost minimum below it, so the root is the next merge. A merge changes three leaves
 (its own, the left neighbour's and the one that goes) and the nodes above them. Trees of
 one size are rows of one matrix, which takes the next merge of every piece in one step.
+A very long piece, such as a megabyte without a space, has a tree of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
@@ -32,6 +34,8 @@ SPLIT = (
 _NONE = np.iinfo(np.int64).max
 _CACHED = 500_000
 _ROWS = 20_000
+#: Pieces of more bytes are merged one by one: so few come together that steps over a matrix don't pay.
+_LONG = 512
 _encoders: dict[str, "BytePairs"] = {}
 
 
@@ -79,6 +83,8 @@ class BytePairs:
             data = piece.encode()
             if data in self.ranks:
                 self._ids[piece] = self.ranks[data].to_bytes(4, "little")
+            elif len(data) > _LONG:
+                self._ids[piece] = self._merge_long(data)
             else:
                 sized[(len(data) - 1).bit_length()].append((piece, data))
         for size, same in sized.items():
@@ -137,6 +143,45 @@ class BytePairs:
         ids, ends = token[live].astype("<u4").tobytes(), np.cumsum(live.sum(1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def _merge_long(self, data: bytes) -> bytes:
+        """Merge one piece on its own tree; a change climbs only as far as it alters a minimum."""
+        n, width = len(data), 1 << (len(data) - 1).bit_length()
+        token = self._bytes[np.frombuffer(data, np.uint8)]
+        ranks = self._rank(token[:-1], token[1:])
+        nodes, at = np.full(2 * width, _NONE), np.flatnonzero(ranks < _NONE)
+        nodes[width + at] = ranks[at] * width + at
+        level = width
+        while level > 1:
+            nodes[level // 2 : level] = np.minimum(nodes[level : 2 * level : 2], nodes[level + 1 : 2 * level : 2])
+            level //= 2
+        tree, ids = array("q", nodes.tobytes()), array("q", token.astype(np.int64).tobytes())
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+        tokens, ranked = self.tokens, self.ranks.get
+
+        def renew(left: int, right: int) -> None:
+            """Set the leaf of `left` to its pair with `right`; without such a pair it has none."""
+            rank = ranked(tokens[ids[left]] + tokens[ids[right]]) if right < n else None
+            value, node = _NONE if rank is None else rank * width + left, left + width
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        while (best := tree[1]) < _NONE:
+            rank, left = divmod(best, width)
+            ids[left] = rank
+            gone = after[left]
+            after[left] = follows = after[gone]
+            renew(gone, n)
+            ids[gone] = -1
+            if follows < n:
+                before[follows] = left
+            renew(left, follows)
+            if before[left] >= 0:
+                renew(before[left], left)
+        kept = np.frombuffer(ids, np.int64)
+        return kept[kept >= 0].astype("<u4").tobytes()
+
     def _pair_key(self, token: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
         some = right < width
         rank = self._rank(token[row, left], token[row, np.where(some, right, 0)])
