@@ -18,11 +18,12 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.bpe import shared_pairs
+from tillwright.llm.bpe import BytePairs, shared_pairs
 from tillwright.llm.stages import arrow_schema, map_columns, saved
 from tillwright.plans.storage import shared_root
 
@@ -36,11 +37,15 @@ def format_turn(role: str | None, text: str | None) -> str:
     return f"{START}{_CONTROL.sub(r'<\\\1|', role)}\n{_CONTROL.sub(r'<\\\1|', text or '')}{END}\n"
 
 
+def plain(text: str) -> str:
+    """A text as it was before its control strings were escaped."""
+    return _ESCAPED.sub(r"<\1|", text)
+
+
 def parse_turn(turn: str) -> tuple[str, str]:
     """Role and text of a formatted turn."""
     role, _, text = turn[len(START) : -len(END) - 1].partition("\n")
-    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], _ESCAPED.sub(r"<\1|", role))
-    return role, _ESCAPED.sub(r"<\1|", text)
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], plain(role)), plain(text)
 
 
 @dataclass
@@ -92,49 +97,63 @@ def _joined(spans: Iterable[tuple[int, int]]) -> list[dict]:
 
 
 def conversation_paths(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """One row per conversation: `conv_id`, the key of each prefix, and its turns as text and token ids.
+    """One row per conversation: `conv_id`, the key of each prefix, and its turns as token ids.
 
     Turns go by `turn`; where that repeats, by role and text. Control strings are the two ids
-    after the vocabulary.
+    after the vocabulary. Role and text are encoded apart, so that no token holds some of both;
+    `heads` counts the tokens before each text. A row without `conv_id` is a conversation of its
+    own, numbered in `alone`.
     """
-    whole = turns.groupBy("conv_id").agg(
+    numbered = turns.withColumn("alone", F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()))
+    whole = numbered.groupBy("conv_id", "alone").agg(
         F.array_sort(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns")
     )
     encoder = shared_pairs(turns.sparkSession, ranks)
 
-    def rows(ids: list, conversations: list) -> Iterator[tuple]:
+    def rows(ids: list, alone: list, conversations: list) -> Iterator[tuple]:
         pairs = encoder()
-        start, end = ((max(pairs.tokens) + k).to_bytes(4, "little") for k in (1, 2))
-        for conv_id, own in zip(ids, conversations, strict=True):
-            texts = [format_turn(t["role"], t["text"]) for t in own]
-            inner = pairs.encode_all([t[len(START) : -len(END) - 1] for t in texts])
-            line_end = pairs.encode_all(["\n"])[0]
-            keys, key = [], b""
-            for text in texts:
+        start, end = (k.to_bytes(4, "little") for k in control_ids(pairs))
+        texts = [[format_turn(t["role"], t["text"]) for t in own] for own in conversations]
+        parts = [text[len(START) : -len(END) - 1].partition("\n") for own in texts for text in own]
+        encoded = iter(pairs.encode_all(part for role, line_end, text in parts for part in (role + line_end, text)))
+        line_end = pairs.encode_all(["\n"])[0]
+        for conv_id, number, own in zip(ids, alone, texts, strict=True):
+            keys, key, heads, tokens = [], b"", [], []
+            for text in own:
                 key = hashlib.md5(key + text.encode()).digest()
                 keys.append(key.hex())
-            yield conv_id, keys, texts, [start + ids + end + line_end for ids in inner]
+                head = start + next(encoded)
+                heads.append(len(head) // 4)
+                tokens.append(head + next(encoded) + end + line_end)
+            yield conv_id, number, keys, heads, tokens
 
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return map_columns(whole, ["conv_id", "turns"], rows, f"conv_id {kind}, keys array<string>, texts array<string>, ids array<binary>")
+    return map_columns(whole, ["conv_id", "alone", "turns"], rows, f"conv_id {kind}, alone long, keys array<string>, heads array<int>, ids array<binary>")
+
+
+def control_ids(pairs: BytePairs) -> tuple[int, int]:
+    """The ids that begin and end a turn."""
+    last = max(pairs.tokens)
+    return last + 1, last + 2
 
 
 TURN = (
-    "tree string, key string, start long, position long, n_tokens long, ids binary, text string, in_loss boolean, "
-    "ancestors array<struct<start: long, stop: long>>"
+    "tree string, key string, start long, position long, n_tokens long, ids binary, "
+    "loss struct<start: long, stop: long>, ancestors array<struct<start: long, stop: long>>"
 )
 
 
-def prefix_trees(paths: DataFrame) -> DataFrame:
+def prefix_trees(paths: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Every distinct turn of the trees once.
 
     `tree` is the key of the first turn and `start` the turn's place in the tree's sequence;
     its position ids run from `position`; `ancestors` are the intervals of the sequence that
-    it attends to beside itself; `in_loss` marks what an assistant says.
+    it attends to beside itself; `loss` is the interval of the text that an assistant says,
+    without role and control tokens, and null for other roles.
     """
     spark = paths.sparkSession
     shared_root(spark)
-    distinct = paths.dropDuplicates(["keys"]).select("keys", "texts", "ids")
+    distinct = paths.dropDuplicates(["keys"]).select("keys", "heads", "ids")
     # The number of a range is a column, and the checkpoint keeps each range in order.
     ranges = distinct.repartitionByRange("keys").sortWithinPartitions("keys").withColumn("range", F.spark_partition_id()).checkpoint()
 
@@ -159,50 +178,61 @@ def prefix_trees(paths: DataFrame) -> DataFrame:
         state = state.after(r.first, Layout(r.tokens, [tuple(p) for p in r.path]), r.one_tree)
     known = spark.sparkContext.broadcast(begins)
     turn = arrow_schema(TURN)
+    encoder = shared_pairs(spark, ranks)
 
     def laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = None
+        assistant, line_end = encoder().encode_all(["assistant\n", "\n"])
+        ending = 1 + len(line_end) // 4
         for batch in batches:
             made = []
-            for keys, texts, ids, number in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for keys, heads, ids, number in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if layout is None:
                     begin = known.value[number]
                     layout = Layout(begin.tokens, list(begin.path))
                 for k in range(layout.add(keys, [len(i) // 4 for i in ids]), len(keys)):
                     key, start, size = layout.path[k]
                     above = [(s, s + n) for _, s, n in layout.path[:k]]
-                    made.append((
-                        keys[0], key, start, sum(b - a for a, b in above), size, ids[k], texts[k],
-                        texts[k].startswith(f"{START}assistant\n"), _joined(above),
-                    ))
+                    said = ids[k][4 : 4 * heads[k]] == assistant
+                    loss = {"start": start + heads[k], "stop": start + size - ending} if said else None
+                    made.append((keys[0], key, start, sum(b - a for a, b in above), size, ids[k], loss, _joined(above)))
             yield pa.RecordBatch.from_pylist([dict(zip(turn.names, row, strict=True)) for row in made], schema=turn)
 
     return ranges.mapInArrow(laid_out, TURN)
 
 
-def read_back(paths: DataFrame, trees: DataFrame) -> DataFrame:
-    """The conversations from the trees: `conv_id` and the array `turns` of role, text, in_loss and n_chars."""
+def read_back(paths: DataFrame, trees: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The conversations decoded from the trees' tokens: `conv_id` and the array `turns`.
 
-    def rows(keys: list, texts: list, losses: list) -> Iterable[tuple]:
-        for key, text, loss in zip(keys, texts, losses, strict=True):
-            yield key, *parse_turn(text), loss, len(text)
+    A turn has its role, its text, `said`, which is what the tokens under the loss stand for (null
+    where there are none), and the length of the formatted turn, `n_chars`.
+    """
+    encoder = shared_pairs(trees.sparkSession, ranks)
 
-    parsed = map_columns(trees, ["key", "text", "in_loss"], rows, "key string, role string, text string, in_loss boolean, n_chars long")
-    placed = paths.select("conv_id", F.posexplode("keys").alias("place", "key"))
-    return placed.join(parsed, "key").groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("place", "role", "text", "in_loss", "n_chars"))).alias("turns")
-    )
+    def rows(keys: list, starts: list, tokens: list, losses: list) -> Iterable[tuple]:
+        pairs = encoder()
+        control = dict(zip(control_ids(pairs), (START, END), strict=True))
+        for key, start, ids, loss in zip(keys, starts, tokens, losses, strict=True):
+            turn = b"".join(control[i].encode() if i in control else pairs.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()).decode()
+            said = loss and plain(pairs.decode(ids[4 * (loss["start"] - start) : 4 * (loss["stop"] - start)]).decode())
+            yield key, *parse_turn(turn), said, len(turn)
+
+    parsed = map_columns(trees, ["key", "start", "ids", "loss"], rows, "key string, role string, text string, said string, n_chars long")
+    placed = paths.select("conv_id", "alone", F.posexplode("keys").alias("place", "key"))
+    return placed.join(parsed, "key").groupBy("conv_id", "alone").agg(
+        F.array_sort(F.collect_list(F.struct("place", "role", "text", "said", "n_chars"))).alias("turns")
+    ).drop("alone")
 
 
 def conversation_digests(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Digests of every conversation, and of what its loss covers, read back from the trees.
 
-    Null roles and texts count as empty; rows without `conv_id` are one conversation.
+    Null roles and texts count as empty; each row without `conv_id` is a conversation of its own.
     """
     paths = saved(conversation_paths(turns, ranks), "conversations")
-    trees = saved(prefix_trees(paths), "prefix-trees")
-    said = F.array_join(F.transform(F.filter("turns", lambda t: t.in_loss), lambda t: t.text), "")
-    return read_back(paths, trees).select(
+    trees = saved(prefix_trees(paths, ranks), "prefix-trees")
+    said = F.array_join(F.transform("turns", lambda t: t.said), "")
+    return read_back(paths, trees, ranks).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
