@@ -1,5 +1,6 @@
 """The methods on single texts, against plain versions of what they compute."""
 
+import gzip
 import os
 import random
 import re
@@ -37,6 +38,15 @@ def test_token_ids_equal_those_of_tiktoken(ranks):
     assert pairs.encode_all([None]) == [b""]
 
 
+def test_long_pieces_equal_those_of_tiktoken(ranks):
+    known = tiktoken.Encoding("plain", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    rng, pairs = random.Random(3), bpe.BytePairs(ranks)
+    for letters, n in [("ab", 513), ("etaoinshrdlu", 1024), ("é日本aeiou", 3000), ("a", 5000)]:
+        text = "".join(rng.choice(letters) for _ in range(n))
+        assert np.frombuffer(pairs.encode_all([text])[0], "<u4").tolist() == known.encode_ordinary(text)
+    assert pairs.decode(pairs.encode_all(["ab" * 200_000])[0]) == b"ab" * 200_000
+
+
 def test_quality_counts_equal_a_plain_count():
     for text in [*made_texts(500), "a b c d e a b c d e f\na b\na b\n\n\n", "x " * 40]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -175,3 +185,25 @@ def test_arc_records_of_both_versions_become_warc_records():
     assert [(r[1], r[4], r[7]) for r in back] == [("response", "2001-02-03T04:05:06Z", 15), ("resource", "2001-02-03T00:00:00Z", 3)]
     with pytest.raises(ValueError):
         list(archives.arc_records(file[:-3]))
+
+
+def test_warc_files_of_other_tools_are_read():
+    # Made-up records: a revisit without a length, a folded header, a request, and odd letters in a header.
+    def record(kind: str, block: bytes, *more: bytes) -> bytes:
+        lines = [b"WARC/1.0", b"WARC-Type: " + kind.encode(), b"WARC-Record-ID: <urn:a>", b"WARC-Date: 2020-01-01T00:00:00Z", *more, b"Content-Length: %d" % len(block)]
+        return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    file = [
+        record("warcinfo", b"software: x\r\n"), record("request", b"GET / HTTP/1.1\r\n\r\n"),
+        record("revisit", head, b"WARC-Payload-Digest: sha1:ABC", b"WARC-Target-URI: http://a/\r\n\tb"),
+        record("revisit", b"", b"WARC-Target-URI: http://\xff/"), record("response", head + b"abc"),
+    ]
+    for content in (b"".join(file), b"".join(map(gzip.compress, file))):
+        found = [(r[1], r[2], r[6], r[7], r[10]) for r in archives.warc_records(content)]
+        assert [f[0] for f in found] == ["warcinfo", "request", "revisit", "revisit", "response"]
+        assert found[2] == ("revisit", "http://a/ b", "ABC", None, b"")
+        assert found[3] == ("revisit", "http://\ufffd/", None, None, b"")
+        assert found[4] == ("response", None, archives.sha1_base32(b"abc"), 3, b"abc")
+    with pytest.raises(ValueError):
+        list(archives.warc_records(file[4][:-6]))

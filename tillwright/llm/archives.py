@@ -102,27 +102,43 @@ def warc_bytes(record: dict) -> bytes:
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:
-    """The records of one WARC file, as in RECORD; digests and lengths of payloads that are there are computed anew."""
+    """The records of one WARC file, as in RECORD, whichever tool wrote it.
+
+    Digests and lengths of payloads that are there are computed anew. A revisit has no payload: its
+    digest is the declared one, and its length is null where the file doesn't tell it. A record that is cut
+    short, at the end of a damaged file, raises an error.
+    """
     file = _opened(content)
     while line := file.readline():
         if not line.startswith(b"WARC/"):
             continue
-        named = {}
+        named, name = {}, ""
         while (line := file.readline()).strip():
-            name, _, value = line.decode().partition(":")
-            named[name.lower()] = value.strip()
-        head, payload = _split_http(file.read(int(named["content-length"])))
+            text = line.decode("utf-8", "replace")
+            if text[0] in " \t" and name:
+                # A long value may go on in the next line.
+                named[name] += f" {text.strip()}"
+                continue
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            named[name] = value.strip()
+        block = file.read(size := int(named["content-length"]))
+        if len(block) < size:
+            raise ValueError(f"WARC record {named['warc-record-id']} ends after {len(block)} of {size} bytes")
+        # Only responses and revisits have an HTTP head that isn't part of their payload.
         again = named["warc-type"] == "revisit"
+        head, payload = _split_http(block) if again or named["warc-type"] == "response" else (b"", block)
+        digest, length = named.get("warc-payload-digest"), named.get("warc-payload-length")
         yield (
             named["warc-record-id"], named["warc-type"], named.get("warc-target-uri"), named.get("warc-ip-address"),
             named["warc-date"], named.get("content-type"),
-            named["warc-payload-digest"].removeprefix("sha1:") if again else sha1_base32(payload),
-            int(named["warc-payload-length"]) if again else len(payload), named.get("warc-refers-to"), head, payload,
+            (digest and digest.removeprefix("sha1:")) if again else sha1_base32(payload),
+            (length and int(length)) if again else len(payload), named.get("warc-refers-to"), head, payload,
         )
 
 
 def read_archives(spark: SparkSession, path: str, records: Callable[[bytes], Iterable[tuple]]) -> DataFrame:
-    """The records of every archive file in a folder; a file is read by one task, one record at a time."""
+    """The records of every archive file in a folder; a file is read by one task, which holds its content and some of its records."""
     files = spark.read.format("binaryFile").load(path)
 
     def rows(contents: list) -> Iterable[tuple]:
