@@ -116,6 +116,23 @@ def test_alignment_is_the_longest_common_subsequence():
         assert found == pytest.approx(share) if share >= 0.8 else found < 0.8
 
 
+def test_texts_that_align_share_a_rare_word_with_room_around_it():
+    rng = np.random.default_rng(6)
+    texts_with = rng.integers(1, 9, 1 << 16)
+    for _ in range(300):
+        a = rng.integers(0, rng.choice([5, 50, 5000]), rng.integers(1, 80)).astype("<u2")
+        b = np.insert(a, rng.integers(0, len(a) + 1, rng.integers(0, 9)), 7)
+        b = np.delete(b, rng.integers(0, len(b), rng.integers(0, 5))) if len(b) > 5 else b
+        needed = 0.85 * max(len(a), len(b))
+        if neardup.alignment(a, b, 0.85) >= 0.85:
+            one, other = ({w: rest for w, *rest in zip(*neardup.rare_words(x, texts_with, 0.85), strict=True)} for x in (a, b))
+            assert any(
+                len(a) - one[w][0] >= needed and len(b) - other[w][0] >= needed
+                and min(one[w][2], other[w][2]) + min(len(a) - one[w][1], len(b) - other[w][1]) >= needed
+                for w in one.keys() & other.keys()
+            )
+
+
 def test_sketches_depend_on_order():
     words = folded_words(" ".join(f"w{k}" for k in range(200)))
     turned = np.concatenate((words[100:], words[:100]))

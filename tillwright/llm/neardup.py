@@ -6,9 +6,10 @@ agree on a sketch if they share the windows and their order, which follows edit
 and not only shared content. Texts with an equal sketch are candidates, and the one of them that
 meets the most texts leads them: an original is close to its versions, which may differ from each
 other. First each text is aligned with its best leader only, which joins most classes. After that
-each round aligns the classes that still share a sketch with a new leader of theirs. Texts that
-merely share a passage may be very many, and aligning all of them with each other would take
-the square of their number, so the search ends when it has all but ceased to find links.
+each round aligns the classes that still share a sketch with a new leader of theirs. When leaders
+have all but ceased to find links, the texts that are left mostly share no more than a passage.
+Of these every pair with a common sketch is settled: two texts that align have one of their rarest
+words in common too, at places that leave room for the rest, and only such pairs are aligned.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from tillwright.llm.words import folded_words, mix, windows
 
 WINDOW = 5
 _KEPT = 2
-#: The search ends with a round in which fewer than this share of the aligned pairs were near duplicates.
+#: Leaders are followed by rare words after a round in which fewer than this share of the aligned pairs were near duplicates.
 _YIELD = 0.005
+#: Pairs that one task aligns.
+_PAIRS = 4000
 
 
 def order_sketches(words: np.ndarray, sketches: int) -> np.ndarray:
@@ -79,6 +82,20 @@ def alignment(left: np.ndarray, right: np.ndarray, least: float) -> float:
     return (len(right) - row.bit_count()) / longer
 
 
+def rare_words(words: np.ndarray, texts_with: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """A text's rarest words, for each how many words of the text are rarer, and its first and last place.
+
+    If two texts align to `least`, the rarest aligned word is among these in both: all rarer words
+    go unaligned. `texts_with` says of each of the 65,536 words how many texts have it.
+    """
+    order = np.lexsort((words, texts_with[words]))
+    ranked = words[order]
+    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    lasts = np.maximum.reduceat(order, starts)
+    near = len(words) - starts >= least * len(words)
+    return tuple(found[near].astype(np.int32) for found in (ranked[starts], starts, order[starts], lasts))
+
+
 def sketch_texts(docs: DataFrame, id_col: str, text_col: str, sketches: int) -> DataFrame:
     """For each document digests of its text and of its words, their number, its sketches, and 16 bits of each word for alignment."""
 
@@ -97,16 +114,19 @@ def _exact(text_col: str) -> F.Column:
     return F.unhex(F.md5(F.coalesce(text_col, F.lit(""))))
 
 
-def aligned(pairs: DataFrame, made: DataFrame, copies: DataFrame, least: float, scratch: Scratch) -> DataFrame:
-    """The classes `a` and `b` of those pairs of text keys, `member` and `leader`, whose words align.
+def words_of(keys: DataFrame, made: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The words of the texts with these keys, each from the copy that `copies` names.
 
-    Words are fetched for the texts in pairs only, each from the copy that `copies` names: it is found
-    by its id too, so a text with many copies is no hot key.
+    That copy is found by its id too, so a text with many copies is no hot key.
     """
-    keys = pairs.select(F.explode(F.array("member", "leader")).alias("text_key")).distinct()
     wanted = copies.join(keys, "text_key").withColumnRenamed("text_key", "wanted")
     chosen = (F.col("text_key") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first_id"))
-    words = scratch.saved(made.select("text_key", "id", "words").join(wanted, chosen).groupBy("text_key").agg(F.min("words").alias("words")), "words")
+    return scratch.saved(made.select("text_key", "id", "words").join(wanted, chosen).groupBy("text_key").agg(F.min("words").alias("words")), "words")
+
+
+def aligned(pairs: DataFrame, made: DataFrame, copies: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """The classes `a` and `b` of those pairs of text keys, `member` and `leader`, whose words align."""
+    words = words_of(pairs.select(F.explode(F.array("member", "leader")).alias("text_key")).distinct(), made, copies, scratch)
     left = words.select(F.col("text_key").alias("member"), F.col("words").alias("member_words"))
     right = words.select(F.col("text_key").alias("leader"), F.col("words").alias("leader_words"))
 
@@ -115,7 +135,8 @@ def aligned(pairs: DataFrame, made: DataFrame, copies: DataFrame, least: float,
             if alignment(np.frombuffer(one, "<u2"), np.frombuffer(other, "<u2"), least) >= least:
                 yield a, b
 
-    joined = pairs.join(left, "member").join(right, "leader")
+    # Pairs are short rows, but each takes up to milliseconds: tasks get equal numbers of them.
+    joined = pairs.repartition(pairs.count() // _PAIRS + 1).join(left, "member").join(right, "leader")
     links = scratch.saved(map_columns(joined, ["a", "b", "member_words", "leader_words"], rows, "a binary, b binary"), "aligned")
     scratch.remove(words)
     return links
@@ -150,6 +171,44 @@ def joined_classes(classes: DataFrame, links: DataFrame, scratch: Scratch) -> Da
     return scratch.saved(onward.select("node", F.coalesce("new_root", "root").alias("root")).union(moved), "classes")
 
 
+def pairs_by_rare_words(placed: DataFrame, made: DataFrame, copies: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """All pairs of texts of different classes that share a bucket, but for those that can't align to `least`."""
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
+    texts = scratch.saved(placed.join(mixed, "bucket").groupBy("text_key", "n_words", "root").agg(F.collect_set("bucket").alias("buckets")), "texts")
+    words = words_of(texts.select("text_key"), made, copies, scratch)
+
+    def counts(found: list) -> Iterable[tuple]:
+        texts_with = np.bincount(np.concatenate([np.unique(np.frombuffer(own, "<u2")) for own in found]))
+        return ((int(word), int(texts_with[word])) for word in np.flatnonzero(texts_with))
+
+    texts_with = np.zeros(1 << 16, np.int64)
+    # One row for each of at most 65,536 words, however many texts there are.
+    for word, n in map_columns(words, ["words"], counts, "word int, n long").groupBy("word").agg(F.sum("n")).collect():
+        texts_with[word] = n
+
+    def rows(keys: list, found: list) -> Iterable[tuple]:
+        for key, own in zip(keys, found, strict=True):
+            yield key, *rare_words(np.frombuffer(own, "<u2"), texts_with, least)
+
+    lists = ["word", "rarer", "first", "last"]
+    rare = map_columns(words, ["text_key", "words"], rows, "text_key binary, " + ", ".join(f"{name} array<int>" for name in lists))
+    each = scratch.saved(rare.join(texts, "text_key").select(*texts.columns, F.inline(F.arrays_zip(*lists))), "rare")
+    one, other = each.alias("one"), each.alias("other")
+    needed = least * F.greatest("one.n_words", "other.n_words")
+    before = F.least("one.last", "other.last")
+    after = F.least(F.col("one.n_words") - F.col("one.first"), F.col("other.n_words") - F.col("other.first"))
+    near = (
+        (F.col("one.word") == F.col("other.word")) & (F.col("one.text_key") < F.col("other.text_key")) & (F.col("one.root") != F.col("other.root"))
+        & (F.col("one.n_words") - F.col("one.rarer") >= needed) & (F.col("other.n_words") - F.col("other.rarer") >= needed)
+        & (before + after >= needed) & F.arrays_overlap("one.buckets", "other.buckets")
+    )
+    pairs = scratch.saved(one.join(other, near).select(
+        F.col("one.text_key").alias("member"), F.col("other.text_key").alias("leader"), F.col("one.root").alias("a"), F.col("other.root").alias("b")
+    ).distinct(), "pairs")
+    scratch.remove(texts, words, each)
+    return pairs
+
+
 def text_links(made: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The root of each text that links connect with others, from the sketches of all texts."""
     buckets = made.filter("text_key is not null").select("text_key", "n_words", F.explode("sketches").alias("bucket")).distinct()
@@ -159,11 +218,15 @@ def text_links(made: DataFrame, similarity: float, scratch: Scratch) -> DataFram
     copies = scratch.saved(made.filter("text_key is not null").groupBy("text_key").agg(F.min("id").alias("first_id")), "copies")
 
     waiting = members.select("bucket", "text_key", "n_words").join(met, "text_key")
-    classes, turn = made.sparkSession.createDataFrame([], "node binary, root binary"), 0
+    classes, turn, leading = made.sparkSession.createDataFrame([], "node binary, root binary"), 0, True
     while True:
         placed = scratch.saved(waiting.join(classes, F.col("text_key") == F.col("node"), "left").select(
             *waiting.columns, F.coalesce("root", "text_key").alias("root")
         ), "placed")
+        if not leading:
+            scratch.remove_all_but(made, copies, classes, placed)
+            links = aligned(pairs_by_rare_words(placed, made, copies, similarity, scratch), made, copies, similarity, scratch)
+            return classes if links.isEmpty() else joined_classes(classes, links, scratch)
         lead = F.max(F.struct("met", "text_key", "n_words", "root")).alias("lead")
         # Only the first two rounds start from all members.
         scratch.remove_all_but(made, copies, classes, placed, *((members, met) if turn == 0 else ()))
@@ -180,9 +243,8 @@ def text_links(made: DataFrame, similarity: float, scratch: Scratch) -> DataFram
         found, tried = links.count(), pairs.count()
         if found:
             classes = joined_classes(classes, links, scratch)
-        if turn and found <= _YIELD * tried:
-            return classes
         if turn:
+            leading = found > _YIELD * tried
             # A leader has met its whole bucket and leaves it.
             spent = leaders.select("bucket", F.col("lead.text_key").alias("text_key"))
             waiting = placed.join(leaders.select("bucket"), "bucket").join(spent, ["bucket", "text_key"], "left_anti").drop("root")
