@@ -52,6 +52,15 @@ def test_texts_of_a_repeated_id_are_documents_of_their_own(spark):
     assert neardup.one_of_each(rows).filter("text is null").count() == 2
 
 
+def test_only_documents_that_may_be_listed_need_a_join(spark):
+    rows = spark.range(20000).withColumn("name", F.when(F.col("id") % 3 > 0, F.concat(F.lit("n"), "id")))
+    keys = rows.filter("id % 10 = 0")
+    others, listed = neardup.split_by_slot(rows, keys, ["id", "name"])
+    assert others.filter("id % 10 = 0").count() == 0
+    assert others.count() + listed.count() == 20000
+    assert 2000 <= listed.count() < 2020
+
+
 def test_nine_in_ten_near_copies_are_found(spark):
     # Pairs of texts with words changed at random places, at the least similarity that counts.
     rng, rows = np.random.default_rng(7), []

@@ -31,6 +31,8 @@ _KEPT = 2
 _YIELD = 0.005
 #: Pairs that one task aligns.
 _PAIRS = 4000
+#: Slots that stand for keys when few of very many documents are looked up.
+_SLOTS = 1 << 24
 
 
 def order_sketches(words: np.ndarray, sketches: int) -> np.ndarray:
@@ -211,8 +213,10 @@ def pairs_by_rare_words(placed: DataFrame, made: DataFrame, copies: DataFrame, l
 
 def text_links(made: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The root of each text that links connect with others, from the sketches of all texts."""
-    buckets = made.filter("text_key is not null").select("text_key", "n_words", F.explode("sketches").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    # Copies are dropped before a text becomes a row for each sketch.
+    texts = made.filter("text_key is not null").groupBy("text_key").agg(F.first("n_words").alias("n_words"), F.first("sketches").alias("sketches"))
+    buckets = texts.select("text_key", "n_words", F.explode(F.array_distinct("sketches")).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("n_words").alias("n")).filter("n > 1")
     members = scratch.saved(buckets.join(shared, "bucket"), "buckets")
     met = scratch.saved(members.groupBy("text_key").agg(F.sum("n").alias("met")), "met")
     copies = scratch.saved(made.filter("text_key is not null").groupBy("text_key").agg(F.min("id").alias("first_id")), "copies")
@@ -275,6 +279,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.join(first, "class", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
+def split_by_slot(docs: DataFrame, keys: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The documents that surely have none of these keys, and those that may have one.
+
+    Every key marks one of 17 million slots, 64 to a row, so the list that every executor gets stays
+    small however many keys there are. Only the second part, the keys' own documents and a few
+    others, need be shuffled for a join.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(_SLOTS))
+    part, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    marked = keys.groupBy(part.alias("slot_part")).agg(F.bit_or(bit).alias("slot_bits"))
+    placed = docs.join(F.broadcast(marked), part == F.col("slot_part"), "left")
+    listed = F.coalesce(F.col("slot_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return placed.filter(~listed).select(*docs.columns), placed.filter(listed).select(*docs.columns)
+
+
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the text with the smallest id stays.
 
@@ -286,10 +305,11 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = rows.groupBy("class").agg(F.min(F.struct("id", "exact")).alias("first"))
     others = rows.join(first, "class").filter(F.struct("id", "exact") != F.col("first")).select(F.col("id").alias(id_col), "exact").distinct()
     twins = scratch.saved(others, "others")
-    kept = docs.withColumn("exact", _exact(text_col)).join(twins, [id_col, "exact"], "left_anti")
     again = scratch.saved(rows.groupBy(F.col("id").alias(id_col), "exact").count().filter("count > 1").drop("count"), "repeated")
     scratch.remove_all_but(twins, again)
-    once = kept.join(again, [id_col, "exact"], "left_anti")
+    unlisted, listed = split_by_slot(docs.withColumn("exact", _exact(text_col)), twins.union(again), [id_col, "exact"])
+    kept = listed.join(twins, [id_col, "exact"], "left_anti")
+    once = unlisted.unionByName(kept.join(again, [id_col, "exact"], "left_anti"))
     if not again.isEmpty():
         once = once.unionByName(kept.join(again, [id_col, "exact"], "left_semi").dropDuplicates([id_col, "exact"]))
     return once.select(*docs.columns)
