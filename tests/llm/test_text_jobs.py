@@ -79,16 +79,26 @@ def test_a_common_passage_makes_no_near_copies(spark):
     assert neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).filter("class_id <> doc_id").count() == 0
 
 
-def test_near_copies_among_many_texts_with_one_passage_are_found(spark):
-    # All share 160 of 200 words, which is too little; twins have 30 more in common, but no further window of five.
+@pytest.fixture(scope="module")
+def one_passage(spark):
+    """200 texts share 160 of 200 words, which is too little; of the first 40 two each have 30 more in common, but no further window of five."""
     passage, rows = prose(11, 160), []
     for k in range(200):
         tail = prose(3000 + (k // 2 if k < 40 else k), 40)
         rows.append((k, " ".join([*passage, *(f"t{k}x{j}" if j % 4 == 0 else word for j, word in enumerate(tail))])))
-    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_near_copies_among_many_texts_with_one_passage_are_found(one_passage):
+    found = neardup.near_duplicates(one_passage).collect()
     assert {r.doc_id: r.class_id for r in found} == {k: k - k % 2 if k < 40 else k for k in range(200)}
 
 
+def test_one_near_copy_stays_among_many_texts_with_one_passage(one_passage):
+    kept = neardup.one_of_each(one_passage).collect()
+    assert sorted(r.doc_id for r in kept) == [*range(0, 40, 2), *range(40, 200)]
+
+
 def test_a_large_group_of_near_copies_is_one_class(spark):
     base = prose(4, 200)
     rows = [(k, " ".join([*base[: k % 200], f"x{k}", *base[k % 200 + 1 :]])) for k in range(400)]
