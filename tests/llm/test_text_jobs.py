@@ -4,10 +4,11 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillwright.llm import archives, bpe, chat, decontaminate, language, licenses, neardup, pii, quality, toxicity
+from tillwright.llm import archives, bpe, chat, decontaminate, language, licenses, neardup, pii, quality, stages, toxicity
 from tillwright.llm.words import folded_words
 from tillwright.plans.storage import shared_root
 
@@ -262,3 +263,15 @@ def test_equal_payloads_become_revisits(spark, tmp_path):
     back = archives.read_archives(spark, str(tmp_path / "out"), archives.warc_records).orderBy("uri").collect()
     assert [(r.record_type, r.payload_bytes) for r in back] == [("revisit", 4), ("response", 4), ("response", 3)]
     assert back[0].refers_to == back[1].record_id
+
+
+def test_saved_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    found = [r.n for r in stages.saved(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(found) == 5000 and max(found) <= 1000
+    assert spark.conf.get(setting) == before

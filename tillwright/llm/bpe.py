@@ -67,10 +67,12 @@ class BytePairs:
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text (null: none), as little-endian unsigned 32-bit integers."""
-        split = [self._split(text or "") for text in texts]
+        # A piece is one object for all texts, however often it occurs.
+        seen: dict[str, str] = {}
+        split = [[seen.setdefault(piece, piece) for piece in self._split(text or "")] for text in texts]
         if len(self._ids) > _CACHED:
             self._ids = {}
-        self._learn(list({piece for pieces in split for piece in pieces}.difference(self._ids)))
+        self._learn([piece for piece in seen if piece not in self._ids])
         return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:

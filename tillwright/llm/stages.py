@@ -40,13 +40,28 @@ def map_columns(
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Write the rows; on their way to Python, Arrow batches hold no more rows than are Python objects at one time.
+
+    Spark's own batches have room for ten thousand texts, and each task keeps one in the JVM and one in Python.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    if not 0 < int(before) <= _ROWS:
+        conf.set(name, _ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read back.
 
     Later steps then start from files that outlive any executor.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -59,7 +74,7 @@ class Scratch:
     def saved(self, df: DataFrame, name: str) -> DataFrame:
         """The rows, written to a new folder and read back."""
         path = new_folder(self._spark, name)
-        df.write.parquet(path)
+        _write(df, path)
         back = self._spark.read.schema(df.schema).parquet(path)
         self._paths[id(back)] = back, path
         return back
