@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_long_pieces_equal_those_of_tiktoken(ranks):
     assert pairs.decode(pairs.encode_all(["ab" * 200_000])[0]) == b"ab" * 200_000
 
 
+def test_an_encoder_takes_bounded_memory(ranks):
+    # Made-up words, nearly all different, so that remembering them doesn't pay.
+    rng, pairs = random.Random(4), bpe.BytePairs(ranks)
+    texts = [" ".join("".join(rng.choices("etaoinsr", k=12)) for _ in range(60)) for _ in range(1000)]
+    tracemalloc.start()
+    try:
+        ids = pairs.encode_all(texts)
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()
+    assert [pairs.decode(own).decode() for own in ids] == texts
+
+
 def test_quality_counts_equal_a_plain_count():
     for text in [*made_texts(500), "a b c d e a b c d e f\na b\na b\n\n\n", "x " * 40]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -16,6 +16,7 @@ import uuid
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 import numpy as np
 import regex
@@ -32,8 +33,10 @@ SPLIT = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _NONE = np.iinfo(np.int64).max
-_CACHED = 500_000
-_ROWS = 20_000
+#: Bounds on what one encoder holds: words whose ids it remembers, texts that are split at one time, and rows of a matrix.
+_CACHED = 200_000
+_TEXTS = 250
+_ROWS = 5000
 #: Pieces of more bytes are merged one by one: so few come together that steps over a matrix don't pay.
 _LONG = 512
 _encoders: dict[str, "BytePairs"] = {}
@@ -67,6 +70,9 @@ class BytePairs:
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text (null: none), as little-endian unsigned 32-bit integers."""
+        return [ids for some in batched(texts, _TEXTS) for ids in self._encode(some)]
+
+    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
         # A piece is one object for all texts, however often it occurs.
         seen: dict[str, str] = {}
         split = [[seen.setdefault(piece, piece) for piece in self._split(text or "")] for text in texts]

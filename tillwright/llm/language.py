@@ -94,10 +94,10 @@ class LanguageModel:
 
     def word_labels(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, the probability of each language for each of its words."""
-        made = [word_features(text, self.lexicon) for text in texts]
-        lengths = np.array([len(f.sizes) for f in made], np.int64)
-        scores = np.concatenate([f.scores(self.weights) for f in made])
-        return np.split(posteriors(scores, lengths, self.moves), np.cumsum(lengths)[:-1])
+        # A text's features take far more room than its scores, so they aren't kept.
+        made = [word_features(text, self.lexicon).scores(self.weights) for text in texts]
+        lengths = np.array([len(scores) for scores in made], np.int64)
+        return np.split(posteriors(np.concatenate(made), lengths, self.moves), np.cumsum(lengths)[:-1])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language of each text and its share of the words; `und` and 0 without letters."""
